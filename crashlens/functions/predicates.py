@@ -23,9 +23,13 @@ def relative_excess_flag(excess: Column, limit: Column, tolerance: float = 0.10)
     """True when excess / limit is strictly above the tolerance.
 
     A zero limit counts any positive excess (the ratio is +infinity); a missing
-    excess or limit gives false.
+    excess or limit gives false, and so does NaN (which Spark orders above
+    every number).
     """
-    ratio_flag = F.when(limit == 0, excess > 0).otherwise(F.try_divide(excess, limit) > tolerance)
+    ratio = F.try_divide(excess, limit)
+    ratio_flag = F.when(limit == 0, ~F.isnan(excess) & (excess > 0)).otherwise(
+        ~F.isnan(ratio) & (ratio > tolerance)
+    )
     return flag(ratio_flag)
 
 

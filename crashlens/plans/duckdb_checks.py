@@ -1,0 +1,734 @@
+"""DuckDB statements that state what the study's deterministic analyses return.
+
+Each statement reads the raw tables (registered as views under their table
+names) and types them itself, so it is an independent statement of the same
+rules as the Spark jobs: missing tokens, number parsing, exact level
+matching, denominators. Tests run both and compare. Forest, density,
+histogram, approximate and streaming results have no statement here; their
+tests use brute-force or property checks instead.
+"""
+
+from __future__ import annotations
+
+from crashlens.functions.parsing import NULL_TOKENS
+from crashlens.plans.domains import RIDER_CATEGORIES, RIDER_NUMBERS
+
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_INFINITY = r"[+-]?inf(inity)?"
+
+
+def _trim(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _missing(c: str) -> str:
+    t = _trim(c)
+    return f"({c} IS NULL OR {t} IN ({_TOKENS}))"
+
+
+def _is_number(c: str) -> str:
+    t = _trim(c)
+    return (
+        f"(coalesce(regexp_full_match({t}, '{_DECIMAL}'), false) "
+        f"OR coalesce(regexp_full_match(lower({t}), '{_INFINITY}'), false))"
+    )
+
+
+def _num(c: str) -> str:
+    t = _trim(c)
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '{_DECIMAL}') THEN CAST({t} AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({t}), '{_INFINITY}') THEN "
+        f"CASE WHEN starts_with({t}, '-') THEN -CAST('inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END END)"
+    )
+
+
+def _txt(c: str) -> str:
+    return f"(CASE WHEN {_missing(c)} THEN NULL ELSE {c} END)"
+
+
+def _rate(num: str, den: str) -> str:
+    return f"(CASE WHEN ({den}) = 0 THEN NULL ELSE 100.0::DOUBLE * ({num}) / ({den}) END)"
+
+
+def _finite(c: str) -> str:
+    return f"({c} IS NOT NULL AND NOT isnan({c}) AND NOT isinf({c}))"
+
+
+def _in(values: list[str]) -> str:
+    return "(" + ", ".join("'" + v + "'" for v in values) + ")"
+
+
+SEVERITIES = ["Severe Accident", "Moderate Accident", "No Accident"]
+
+# Typed rider rows, as the Spark preparation types them.
+RIDERS_CTE = (
+    "riders_t AS (SELECT CAST(record_id AS BIGINT) AS record_id, "
+    + ", ".join(f"{_num(c)} AS {c}" for c in RIDER_NUMBERS)
+    + ", "
+    + ", ".join(f'{_txt(c)} AS "{c}"' for c in RIDER_CATEGORIES)
+    + f", CASE WHEN Accident_Severity IN {_in(SEVERITIES)} THEN Accident_Severity END AS Accident_Severity "
+    "FROM rider_crashes), "
+    "riders AS (SELECT *, "
+    "CAST(CASE Accident_Severity WHEN 'Severe Accident' THEN 1 WHEN 'Moderate Accident' THEN 2 "
+    "WHEN 'No Accident' THEN 3 END AS INTEGER) AS severity_rank, "
+    "CASE WHEN isnan(Bike_Speed - Speed_Limit) THEN NULL ELSE Bike_Speed - Speed_Limit END AS Speed_Over_Limit, "
+    "CASE WHEN Biker_Age > 0 AND Biker_Age <= 20 THEN '<20' WHEN Biker_Age > 20 AND Biker_Age <= 30 THEN '20-29' "
+    "WHEN Biker_Age > 30 AND Biker_Age <= 40 THEN '30-39' WHEN Biker_Age > 40 AND Biker_Age <= 100 THEN '40+' "
+    "END AS Age_Group, "
+    "coalesce(Accident_Severity = 'Severe Accident', false) AS severe "
+    "FROM riders_t)"
+)
+
+# Typed fatal-crash persons.
+FATAL_CTE = (
+    "fatal AS (SELECT CAST(person_id AS BIGINT) AS person_id, CAST(st_case AS BIGINT) AS st_case, "
+    "CAST(veh_no AS INTEGER) AS veh_no, CAST(per_no AS INTEGER) AS per_no, "
+    f"{_txt('a_body')} AS a_body, {_num('age')} AS age, {_num('hour')} AS hour, {_num('month')} AS month, "
+    f"{_txt('a_roadfc')} AS a_roadfc, {_txt('driver_factor')} AS driver_factor, {_txt('a_ru')} AS a_ru, "
+    f"{_txt('sex')} AS sex, {_txt('a_ptype')} AS a_ptype, "
+    "coalesce(regexp_matches(a_body, '(?i)Motorcycle|Moped|All-Terrain'), false) AS is_motorcycle "
+    "FROM fatal_persons), "
+    "moto AS (SELECT * FROM fatal WHERE is_motorcycle)"
+)
+
+# Typed collision reports.
+REPORTS_CTE = (
+    "reports AS (SELECT CAST(report_id AS BIGINT) AS report_id, source, district, "
+    f"CASE WHEN {_finite(_num('year'))} THEN CAST(trunc({_num('year')}) AS INTEGER) END AS year, "
+    f"{_txt('vehicle_info')} AS vehicle_info, {_txt('accident_intensity')} AS intensity, "
+    f"coalesce(regexp_matches({_txt('vehicle_info')}, 'Motorcycle|motorcycle'), false) AS is_motorcycle, "
+    f"coalesce({_txt('accident_intensity')} = 'Death', false) AS is_death, "
+    "received_at, narrative FROM crash_reports), "
+    "mreports AS (SELECT * FROM reports WHERE is_motorcycle)"
+)
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ", ".join(ctes) + " "
+
+
+def _mix(factors: list[tuple[str, str, list[str]]]) -> str:
+    """Row-percentage severity mix over listed levels (occurring levels only)."""
+    parts = []
+    for name, expr, levels in factors:
+        parts.append(
+            f"SELECT '{name}' AS factor, CAST({expr} AS VARCHAR) AS level, Accident_Severity FROM riders "
+            f"WHERE CAST({expr} AS VARCHAR) IN {_in(levels)} AND Accident_Severity IS NOT NULL"
+        )
+    body = " UNION ALL ".join(parts)
+    return (
+        _with(RIDERS_CTE, f"long AS ({body})", "lv AS (SELECT DISTINCT factor, level FROM long)",
+              f"sev AS (SELECT unnest({[s for s in SEVERITIES]}) AS Accident_Severity)")
+        + "SELECT lv.factor, lv.level, sev.Accident_Severity, "
+        "CAST(count(long.level) AS BIGINT) AS rows, "
+        "100.0::DOUBLE * count(long.level) / sum(count(long.level)) OVER (PARTITION BY lv.factor, lv.level) AS percent "
+        "FROM lv CROSS JOIN sev LEFT JOIN long ON long.factor = lv.factor AND long.level = lv.level "
+        "AND long.Accident_Severity = sev.Accident_Severity "
+        "GROUP BY lv.factor, lv.level, sev.Accident_Severity"
+    )
+
+
+ALCOHOL = "CASE WHEN Biker_Alcohol = 0 THEN '0' WHEN Biker_Alcohol = 1 THEN '1' END"
+SPEEDING = (
+    "coalesce(CASE WHEN Speed_Limit = 0 THEN Speed_Over_Limit > 0 "
+    "ELSE (CASE WHEN isnan(Speed_Over_Limit / Speed_Limit) THEN false "
+    "ELSE Speed_Over_Limit / Speed_Limit > 0.10 END) END, false)"
+)
+NOVICE = "coalesce(Riding_Experience < 2, false)"
+
+RIDER_SEVERITY_MIX_SQL = _mix(
+    [(c, f'"{c}"', RIDER_CATEGORIES[c]) for c in ["Biker_Education_Level", "Biker_Occupation", "Valid_Driving_License"]]
+)
+
+ENVIRONMENT_SEVERITY_MIX_SQL = _mix(
+    [(c, f'"{c}"', RIDER_CATEGORIES[c]) for c in ["Road_Type", "Weather", "Road_condition", "Time_of_Day"]]
+)
+
+AGE_GROUP_SEVERITY_MIX_SQL = (
+    "SELECT level AS Age_Group, Accident_Severity, rows, percent FROM ("
+    + _mix([("Age_Group", "Age_Group", ["<20", "20-29", "30-39", "40+"])])
+    + ")"
+)
+
+BEHAVIOUR_SEVERITY_MIX_SQL = (
+    _with(
+        RIDERS_CTE,
+        "long AS ("
+        f"SELECT 'Biker_Alcohol' AS factor, {ALCOHOL} AS level, Accident_Severity FROM riders "
+        f"UNION ALL SELECT 'Wearing_Helmet', CASE WHEN Wearing_Helmet IN ('No', 'Yes') THEN Wearing_Helmet END, "
+        "Accident_Severity FROM riders "
+        "UNION ALL SELECT 'Talk_While_Riding', CASE WHEN Talk_While_Riding IN ('Never', 'Sometimes', 'Regularly') "
+        "THEN Talk_While_Riding END, Accident_Severity FROM riders "
+        "UNION ALL SELECT 'Smoke_While_Riding', CASE WHEN Smoke_While_Riding IN ('Never', 'Sometimes', 'Regularly') "
+        "THEN Smoke_While_Riding END, Accident_Severity FROM riders)",
+        "kept AS (SELECT * FROM long WHERE level IS NOT NULL AND Accident_Severity IS NOT NULL)",
+        "lv AS (SELECT DISTINCT factor, level FROM kept UNION SELECT * FROM (VALUES ('Biker_Alcohol', '0'), "
+        "('Biker_Alcohol', '1'), ('Wearing_Helmet', 'No'), ('Wearing_Helmet', 'Yes')) t(factor, level))",
+        f"sev AS (SELECT unnest({SEVERITIES}) AS Accident_Severity)",
+        "cells AS (SELECT lv.factor, lv.level, sev.Accident_Severity, count(kept.level) AS n "
+        "FROM lv CROSS JOIN sev LEFT JOIN kept ON kept.factor = lv.factor AND kept.level = lv.level "
+        "AND kept.Accident_Severity = sev.Accident_Severity GROUP BY ALL)",
+    )
+    + "SELECT factor, level, Accident_Severity, CAST(n AS BIGINT) AS rows, "
+    f"{_rate('n', 'sum(n) OVER (PARTITION BY factor, level)')} AS percent FROM cells"
+)
+
+LICENCE_BY_STUDENT_SQL = _with(RIDERS_CTE) + (
+    "SELECT coalesce(Biker_Occupation = 'Student', false) AS is_student, Valid_Driving_License, "
+    "CAST(count(*) AS BIGINT) AS rows, CAST(count_if(severe) AS BIGINT) AS severe, "
+    f"{_rate('count_if(severe)', 'count(*)')} AS severe_rate FROM riders "
+    "WHERE Valid_Driving_License IN ('No', 'Yes') GROUP BY 1, 2"
+)
+
+KEY_BEHAVIOUR_RATES_SQL = _with(
+    RIDERS_CTE,
+    "lv AS (SELECT * FROM (VALUES ('Biker_Alcohol', '1'), ('Biker_Alcohol', '0'), "
+    "('Valid_Driving_License', 'No'), ('Valid_Driving_License', 'Yes')) t(factor, level))",
+    f"long AS (SELECT 'Biker_Alcohol' AS factor, {ALCOHOL} AS level, severe FROM riders "
+    "UNION ALL SELECT 'Valid_Driving_License', Valid_Driving_License, severe FROM riders)",
+) + (
+    "SELECT lv.factor, lv.level, CAST(count(long.level) AS BIGINT) AS rows, "
+    "coalesce(" + _rate("count_if(long.severe)", "count(long.level)") + ", 0.0) AS severe_rate "
+    "FROM lv LEFT JOIN long ON long.factor = lv.factor AND long.level = lv.level GROUP BY ALL"
+)
+
+TRAFFIC_DENSITY_RATES_SQL = _with(RIDERS_CTE, "d AS (SELECT unnest(range(1, 9)) AS Traffic_Density)") + (
+    "SELECT CAST(d.Traffic_Density AS INTEGER) AS Traffic_Density, CAST(count(r.record_id) AS BIGINT) AS rows, "
+    "coalesce(" + _rate("count_if(r.severe)", "count(r.record_id)") + ", 0.0) AS severe_rate "
+    "FROM d LEFT JOIN riders r ON r.Traffic_Density = d.Traffic_Density GROUP BY ALL"
+)
+
+ROAD_RISK_RANKING_SQL = _with(
+    RIDERS_CTE,
+    "r AS (SELECT Road_Type, CAST(count(*) AS BIGINT) AS rows, "
+    f"{_rate('count_if(severe)', 'count(*)')} AS severe_rate FROM riders "
+    "WHERE Road_Type IN ('City Road', 'Highway', 'Village Road') GROUP BY 1)",
+) + (
+    "SELECT Road_Type, rows, severe_rate, "
+    "CAST(row_number() OVER (ORDER BY severe_rate, Road_Type) AS INTEGER) AS position, "
+    "CASE WHEN severe_rate = min(severe_rate) OVER () THEN 'lowest' "
+    "WHEN severe_rate = max(severe_rate) OVER () THEN 'highest' ELSE 'middle' END AS tag FROM r"
+)
+
+RISK_INTERACTIONS_SQL = _with(
+    RIDERS_CTE,
+    "cells AS ("
+    "SELECT 'age_helmet' AS interaction, a AS row_level, b AS col_level FROM "
+    "(SELECT unnest(['<20', '20-29', '30-39', '40+']) AS a), (SELECT unnest(['No', 'Yes']) AS b) "
+    "UNION ALL SELECT 'age_novice', a, b FROM (SELECT unnest(['<20', '20-29', '30-39', '40+']) AS a), "
+    "(SELECT unnest(['true', 'false']) AS b) "
+    "UNION ALL SELECT 'alcohol_time', a, b FROM (SELECT unnest(['0', '1']) AS a), "
+    "(SELECT unnest(['Morning', 'Noon', 'Afternoon', 'Evening', 'Night']) AS b) "
+    "UNION ALL SELECT 'speeding_surface', a, b FROM (SELECT unnest(['true', 'false']) AS a), "
+    "(SELECT unnest(['Dry', 'Wet']) AS b))",
+    "long AS ("
+    "SELECT 'age_helmet' AS interaction, Age_Group AS row_level, Wearing_Helmet AS col_level, severe FROM riders "
+    f"UNION ALL SELECT 'age_novice', Age_Group, CAST({NOVICE} AS VARCHAR), severe FROM riders "
+    f"UNION ALL SELECT 'alcohol_time', {ALCOHOL}, Time_of_Day, severe FROM riders "
+    f"UNION ALL SELECT 'speeding_surface', CAST({SPEEDING} AS VARCHAR), Road_condition, severe FROM riders)",
+) + (
+    "SELECT c.interaction, c.row_level, c.col_level, CAST(count(l.severe) AS BIGINT) AS rows, "
+    f"{_rate('count_if(l.severe)', 'count(l.severe)')} AS severe_rate "
+    "FROM cells c LEFT JOIN long l ON l.interaction = c.interaction AND l.row_level = c.row_level "
+    "AND l.col_level = c.col_level GROUP BY ALL"
+)
+
+RISK_FACTOR_TABLE_SQL = _with(
+    RIDERS_CTE,
+    "v AS (SELECT * FROM riders WHERE Accident_Severity IS NOT NULL)",
+    "long AS ("
+    "SELECT 'alcohol' AS factor, Biker_Alcohol = 1 AS e, Biker_Alcohol = 0 AS b, severe FROM v "
+    f"UNION ALL SELECT 'speeding', {SPEEDING}, NOT {SPEEDING}, severe FROM v "
+    "UNION ALL SELECT 'no_licence', Valid_Driving_License = 'No', Valid_Driving_License = 'Yes', severe FROM v "
+    "UNION ALL SELECT 'highway', Road_Type = 'Highway', Road_Type = 'Village Road', severe FROM v "
+    "UNION ALL SELECT 'old_bike', Bike_Condition = 'Old', Bike_Condition = 'New', severe FROM v)",
+    "g AS (SELECT factor, count_if(coalesce(e, false)) AS en, count_if(coalesce(e, false) AND severe) AS eh, "
+    "count_if(coalesce(b, false)) AS bn, count_if(coalesce(b, false) AND severe) AS bh FROM long GROUP BY 1)",
+) + (
+    "SELECT factor, CAST(en AS BIGINT) AS exposed_rows, " + _rate("eh", "en") + " AS exposed_rate, "
+    "CAST(bn AS BIGINT) AS baseline_rows, " + _rate("bh", "bn") + " AS baseline_rate, "
+    + _rate("eh", "en") + " - " + _rate("bh", "bn") + " AS rate_difference FROM g"
+)
+
+NOVICE_UPLIFT_BY_AGE_SQL = _with(
+    RIDERS_CTE,
+    "bands AS (SELECT unnest(['<20', '20-29', '30-39', '40+']) AS Age_Group)",
+    f"g AS (SELECT b.Age_Group, count_if(r.record_id IS NOT NULL AND {NOVICE}) AS nn, "
+    f"count_if(r.record_id IS NOT NULL AND {NOVICE} AND r.severe) AS ns, "
+    f"count_if(r.record_id IS NOT NULL AND NOT {NOVICE}) AS en, "
+    f"count_if(r.record_id IS NOT NULL AND NOT {NOVICE} AND r.severe) AS es "
+    "FROM bands b LEFT JOIN riders r ON r.Age_Group = b.Age_Group GROUP BY 1)",
+    f"h AS (SELECT Age_Group, nn, en, {_rate('ns', 'nn')} AS nr, {_rate('es', 'en')} AS er FROM g)",
+) + (
+    "SELECT Age_Group, CAST(nn AS BIGINT) AS novice_rows, CAST(en AS BIGINT) AS experienced_rows, "
+    "nr AS novice_rate, er AS experienced_rate, nr - er AS difference, "
+    "CASE WHEN er = 0 THEN NULL ELSE nr / er END AS ratio FROM h"
+)
+
+_FACTORS13 = list(RIDER_CATEGORIES) + ["Age_Group"]
+_LEVELS13 = dict(RIDER_CATEGORIES, Age_Group=["<20", "20-29", "30-39", "40+"])
+
+FACTOR_SEVERE_RATES_SQL = _with(
+    RIDERS_CTE,
+    "long AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{f}' AS factor, \"{f}\" AS level, severe FROM riders WHERE \"{f}\" IN {_in(_LEVELS13[f])}"
+        for f in _FACTORS13
+    )
+    + ")",
+    "g AS (SELECT factor, level, count(*) AS n, count_if(severe) AS s FROM long GROUP BY 1, 2)",
+) + (
+    "SELECT factor, level, CAST(n AS BIGINT) AS rows, CAST(s AS BIGINT) AS severe, "
+    + _rate("s", "n")
+    + " AS severe_rate, CAST(row_number() OVER (PARTITION BY factor ORDER BY 100.0::DOUBLE * s / n DESC, "
+    "level COLLATE \"C\") "
+    "AS INTEGER) AS rank_in_factor FROM g"
+)
+
+
+def _cramers(a: str, b: str, a_levels: list[str], b_levels: list[str]) -> str:
+    return (
+        f"cells AS (SELECT \"{a}\" AS la, \"{b}\" AS lb, count(*) AS o FROM riders "
+        f"WHERE \"{a}\" IN {_in(a_levels)} AND \"{b}\" IN {_in(b_levels)} GROUP BY 1, 2), "
+        "rt AS (SELECT la, sum(o) AS r FROM cells GROUP BY 1), ct AS (SELECT lb, sum(o) AS c FROM cells GROUP BY 1), "
+        "s AS (SELECT sum(o) AS n, sum(o * o / (r * c)) AS q, count(DISTINCT cells.la) AS nr, "
+        "count(DISTINCT cells.lb) AS nc FROM cells JOIN rt USING (la) JOIN ct USING (lb))"
+    )
+
+
+TALK_SMOKE_ASSOCIATION_SQL = _with(
+    RIDERS_CTE,
+    _cramers("Talk_While_Riding", "Smoke_While_Riding", ["Never", "Sometimes", "Regularly"],
+             ["Never", "Sometimes", "Regularly"]),
+) + (
+    "SELECT CAST(n AS BIGINT) AS n, n * (q - 1) AS chi2, "
+    "CASE WHEN least(nr, nc) < 2 THEN NULL ELSE sqrt(greatest(n * (q - 1) / (n * (least(nr, nc) - 1)), 0)) END AS v "
+    "FROM s"
+)
+
+RIDER_SEGMENTS_SQL = _with(
+    RIDERS_CTE,
+    "seg AS (SELECT *, CASE WHEN Smoke_While_Riding = 'Never' AND Talk_While_Riding = 'Sometimes' THEN 'safe' "
+    "WHEN Smoke_While_Riding = 'Sometimes' AND Talk_While_Riding IN ('Never', 'Regularly') THEN 'risky' "
+    "WHEN Smoke_While_Riding = 'Regularly' AND Talk_While_Riding IN ('Never', 'Regularly') THEN 'extreme' "
+    "ELSE 'other' END AS segment FROM riders)",
+    "names AS (SELECT unnest(['safe', 'risky', 'extreme', 'other']) AS segment)",
+    "total AS (SELECT count(*) AS t FROM riders)",
+) + (
+    "SELECT names.segment, CAST(count(seg.record_id) AS BIGINT) AS rows, "
+    "coalesce(" + _rate("count(seg.record_id)", "any_value(total.t)") + ", 0.0) AS share, "
+    "avg(seg.Biker_Age) AS mean_age, 100.0 * avg(seg.Biker_Alcohol) AS drinking_rate, "
+    + _rate("count_if(seg.severe)", "count(seg.record_id)")
+    + " AS severe_rate FROM names CROSS JOIN total LEFT JOIN seg ON seg.segment = names.segment GROUP BY 1"
+)
+
+CONFOUNDER_PROFILE_SQL = _with(
+    RIDERS_CTE,
+    "long AS ("
+    "SELECT 'Road_Type' AS grouping, Road_Type AS level, * EXCLUDE (Road_Type) FROM riders "
+    "WHERE Road_Type IN ('City Road', 'Highway', 'Village Road') "
+    "UNION ALL BY NAME SELECT 'Road_condition' AS grouping, Road_condition AS level, * EXCLUDE (Road_condition) "
+    "FROM riders WHERE Road_condition IN ('Dry', 'Wet') "
+    "UNION ALL BY NAME SELECT 'Age_Group|Wearing_Helmet' AS grouping, Age_Group || '|' || Wearing_Helmet AS level, "
+    "* FROM riders WHERE Age_Group IS NOT NULL AND Wearing_Helmet IN ('No', 'Yes'))",
+) + (
+    "SELECT grouping, level, CAST(count(*) AS BIGINT) AS rows, 100.0 * avg(Biker_Alcohol) AS drinking_rate, "
+    "avg(Bike_Speed) AS mean_speed, avg(Speed_Limit) AS mean_limit, avg(Speed_Over_Limit) AS mean_excess, "
+    + _rate(f"count_if({SPEEDING})", "count(*)")
+    + " AS speeding_rate FROM long GROUP BY 1, 2"
+)
+
+EXCESS_SPEED_BY_SEVERITY_SQL = _with(
+    RIDERS_CTE,
+    f"v AS (SELECT Accident_Severity, Speed_Over_Limit AS x FROM riders WHERE Accident_Severity IS NOT NULL "
+    f"AND {_finite('Speed_Over_Limit')})",
+    "q AS (SELECT Accident_Severity, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, "
+    "quantile_cont(x, 0.75) AS q3 FROM v GROUP BY 1)",
+    "w AS (SELECT q.*, least(coalesce(min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)), q1), q1) AS whisker_low, "
+    "greatest(coalesce(max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)), q3), q3) AS whisker_high "
+    "FROM q JOIN v USING (Accident_Severity) GROUP BY q.Accident_Severity, q.n, q.q1, q.median, q.q3)",
+) + (
+    "SELECT w.Accident_Severity, CAST(w.n AS BIGINT) AS n, q1, median, q3, whisker_low, whisker_high, "
+    "CAST(count_if(x < whisker_low OR x > whisker_high) AS BIGINT) AS outliers "
+    "FROM w JOIN v USING (Accident_Severity) "
+    "GROUP BY w.Accident_Severity, w.n, q1, median, q3, whisker_low, whisker_high"
+)
+
+RIDER_NUMERIC_OVERVIEW_SQL = _with(RIDERS_CTE) + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count({c}) AS BIGINT) AS present, "
+    f"min({c}) AS minimum, max({c}) AS maximum, avg({c}) AS mean FROM riders"
+    for c in RIDER_NUMBERS
+)
+
+RIDER_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(\"{c}\" AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS rows "
+    f"FROM rider_crashes GROUP BY 2"
+    for c in RIDER_NUMBERS + list(RIDER_CATEGORIES) + ["Accident_Severity"]
+)
+
+PREPARE_RIDERS_SQL = _with(RIDERS_CTE) + "SELECT * EXCLUDE (severe) FROM riders"
+
+# Fatal-crash persons ---------------------------------------------------------
+
+FATAL_MEDIAN_AGE_SQL = _with(FATAL_CTE) + (
+    f"SELECT CAST(count(age) FILTER (WHERE {_finite('age')}) AS BIGINT) AS n, "
+    f"quantile_cont(age, 0.5) FILTER (WHERE {_finite('age')}) AS median_age FROM moto"
+)
+
+FATAL_MONTHS_SQL = _with(FATAL_CTE) + (
+    "SELECT month, CAST(count(*) AS BIGINT) AS rows FROM moto WHERE month IS NOT NULL GROUP BY 1"
+)
+
+FATAL_ROAD_CLASSES_SQL = _with(
+    FATAL_CTE,
+    "g AS (SELECT a_roadfc, count(*) AS n FROM moto WHERE a_roadfc IS NOT NULL GROUP BY 1)",
+    "t AS (SELECT *, row_number() OVER (ORDER BY n DESC, a_roadfc COLLATE \"C\") AS rk FROM g)",
+) + (
+    "SELECT CAST(rk AS INTEGER) AS rank, t.a_roadfc, CAST(n AS BIGINT) AS rows, "
+    "coalesce(l.label, substr(t.a_roadfc, 1, 6)) AS label FROM t "
+    "LEFT JOIN road_function_classes l ON l.a_roadfc = t.a_roadfc WHERE rk <= 8"
+)
+
+FATAL_DRIVER_FACTORS_SQL = _with(
+    FATAL_CTE,
+    "f AS (SELECT unnest(['speeding_driver_involved', 'drunk_driver_involved', 'other']) AS driver_factor)",
+    "g AS (SELECT f.driver_factor, count(moto.person_id) AS n FROM f LEFT JOIN moto USING (driver_factor) GROUP BY 1)",
+) + "SELECT driver_factor, CAST(n AS BIGINT) AS rows, " + _rate("n", "sum(n) OVER ()") + " AS share FROM g"
+
+
+def _factor_mix(key: str, key_expr: str, where: str) -> str:
+    return _with(
+        FATAL_CTE,
+        f"k AS (SELECT {key_expr} AS {key}, driver_factor FROM moto WHERE {where} AND driver_factor IN "
+        "('speeding_driver_involved', 'drunk_driver_involved', 'other'))",
+        f"lv AS (SELECT DISTINCT {key} FROM k)",
+        "f AS (SELECT unnest(['speeding_driver_involved', 'drunk_driver_involved', 'other']) AS driver_factor)",
+        f"c AS (SELECT lv.{key}, f.driver_factor, count(k.{key}) AS n FROM lv CROSS JOIN f "
+        f"LEFT JOIN k ON k.{key} = lv.{key} AND k.driver_factor = f.driver_factor GROUP BY ALL)",
+    ) + f"SELECT {key}, driver_factor, CAST(n AS BIGINT) AS rows, " + _rate(
+        "n", f"sum(n) OVER (PARTITION BY {key})"
+    ) + " AS percent FROM c"
+
+
+FATAL_AREA_BY_FACTOR_SQL = _factor_mix("a_ru", "a_ru", "a_ru IN ('Rural', 'Urban')")
+FATAL_FACTOR_BY_HOUR_SQL = _factor_mix(
+    "hour", "CAST(hour AS INTEGER)", f"{_finite('hour')} AND hour = floor(hour) AND hour BETWEEN 0 AND 23"
+)
+
+VEHICLE_COMPARISON_SQL = _with(
+    FATAL_CTE,
+    "c AS (SELECT unnest(['motorcycle', 'other']) AS cohort)",
+    "t AS (SELECT CASE WHEN is_motorcycle THEN 'motorcycle' ELSE 'other' END AS cohort, * FROM fatal)",
+) + (
+    "SELECT c.cohort, CAST(count(t.person_id) AS BIGINT) AS rows, "
+    f"avg(t.age) FILTER (WHERE {_finite('t.age')}) AS mean_age, "
+    + _rate("count_if(t.driver_factor = 'speeding_driver_involved')", "count(t.person_id)") + " AS speeding_share, "
+    + _rate("count_if(t.driver_factor = 'drunk_driver_involved')", "count(t.person_id)") + " AS drunk_share, "
+    + _rate("count_if(t.a_ru = 'Rural')", "count(t.person_id)")
+    + " AS rural_share FROM c LEFT JOIN t USING (cohort) GROUP BY 1"
+)
+
+FATAL_AGE_COMPARISON_SQL = _with(
+    FATAL_CTE,
+    "b AS (SELECT CASE WHEN is_motorcycle THEN 'motorcycle' ELSE 'other' END AS cohort, "
+    "CASE WHEN age > 0 AND age <= 20 THEN '<20' WHEN age > 20 AND age <= 30 THEN '20-29' "
+    "WHEN age > 30 AND age <= 40 THEN '30-39' WHEN age > 40 AND age <= 50 THEN '40-49' "
+    "WHEN age > 50 AND age <= 60 THEN '50-59' WHEN age > 60 AND age <= 100 THEN '60+' END AS age_band FROM fatal)",
+    "grid AS (SELECT * FROM (SELECT unnest(['motorcycle', 'other']) AS cohort), "
+    "(SELECT unnest(['<20', '20-29', '30-39', '40-49', '50-59', '60+']) AS age_band))",
+    "g AS (SELECT grid.cohort, grid.age_band, count(b.age_band) AS n FROM grid LEFT JOIN b "
+    "ON b.cohort = grid.cohort AND b.age_band = grid.age_band GROUP BY ALL)",
+) + (
+    "SELECT cohort, age_band, CAST(n AS BIGINT) AS rows, round_even("
+    + _rate("n", "sum(n) OVER (PARTITION BY cohort)")
+    + ", 1) AS percent FROM g"
+)
+
+FATAL_CASE_INVOLVEMENT_SQL = _with(
+    FATAL_CTE,
+    "p AS (SELECT st_case, person_id, bool_or(is_motorcycle) AS m FROM fatal GROUP BY 1, 2)",
+    "c AS (SELECT st_case, count(*) AS persons, bool_or(m) AS m FROM p GROUP BY 1)",
+) + (
+    "SELECT CAST(persons AS BIGINT) AS persons, CAST(count(*) AS BIGINT) AS cases, "
+    "CAST(count_if(m) AS BIGINT) AS motorcycle_cases, " + _rate("count_if(m)", "count(*)")
+    + " AS motorcycle_share FROM c GROUP BY 1"
+)
+
+FATAL_ROAD_CLASS_BY_AREA_SQL = _with(
+    FATAL_CTE,
+    "g AS (SELECT a_roadfc, a_ru, count(*) AS n FROM moto WHERE a_ru IN ('Rural', 'Urban') "
+    "AND a_roadfc IS NOT NULL GROUP BY 1, 2)",
+) + (
+    "SELECT g.a_roadfc, a_ru, CAST(n AS BIGINT) AS rows, " + _rate("n", "sum(n) OVER (PARTITION BY g.a_roadfc)")
+    + " AS percent, coalesce(l.label, substr(g.a_roadfc, 1, 6)) AS label, CAST(l.class_rank AS INTEGER) AS class_rank "
+    "FROM g LEFT JOIN road_function_classes l ON l.a_roadfc = g.a_roadfc"
+)
+
+FATAL_HOUR_MONTH_MATRIX_SQL = _with(
+    FATAL_CTE,
+    "grid AS (SELECT * FROM (SELECT unnest(range(0, 24)) AS hour), (SELECT unnest(range(1, 13)) AS month))",
+    f"k AS (SELECT CAST(hour AS INTEGER) AS hour, CAST(month AS INTEGER) AS month FROM moto "
+    f"WHERE {_finite('hour')} AND hour = floor(hour) AND hour BETWEEN 0 AND 23 "
+    f"AND {_finite('month')} AND month = floor(month) AND month BETWEEN 1 AND 12)",
+) + (
+    "SELECT CAST(grid.hour AS INTEGER) AS hour, CAST(grid.month AS INTEGER) AS month, "
+    "CAST(count(k.hour) AS BIGINT) AS rows FROM grid LEFT JOIN k ON k.hour = grid.hour AND k.month = grid.month "
+    "GROUP BY ALL"
+)
+
+# Collision reports -----------------------------------------------------------
+
+
+def _trend(keys: str, source: str = "mreports", where: str = "TRUE") -> str:
+    return (
+        f"SELECT {keys}, CAST(count(intensity) AS BIGINT) AS crashes, CAST(count_if(is_death) AS BIGINT) AS deaths, "
+        + _rate("count_if(is_death)", "count(intensity)")
+        + f" AS death_rate FROM {source} WHERE {where} GROUP BY ALL"
+    )
+
+
+YEARLY_FATALITY_TREND_SQL = _with(REPORTS_CTE) + _trend("year", where="year IS NOT NULL")
+DISTRICT_YEAR_TREND_SQL = _with(REPORTS_CTE) + _trend(
+    "district, year", where="district IS NOT NULL AND year IS NOT NULL"
+)
+YEARLY_COLLISION_TYPE_TREND_SQL = _with(REPORTS_CTE) + _trend(
+    "vehicle_info, year", where="vehicle_info IS NOT NULL AND year IS NOT NULL"
+)
+
+DISTRICT_FATALITY_RATES_SQL = _with(REPORTS_CTE) + (
+    "SELECT district, CAST(count(*) AS BIGINT) AS reports, CAST(count(intensity) AS BIGINT) AS crashes, "
+    "CAST(count_if(is_death) AS BIGINT) AS deaths, " + _rate("count_if(is_death)", "count(intensity)")
+    + " AS death_rate FROM mreports WHERE district IS NOT NULL GROUP BY 1"
+)
+
+FATALITY_RATE_CHANGE_SQL = _with(REPORTS_CTE, "t AS (" + _trend("year", where="year IS NOT NULL") + ")") + (
+    "SELECT min(year) AS first_year, max(year) AS last_year, arg_min(crashes, year) AS first_crashes, "
+    "arg_max(crashes, year) AS last_crashes, arg_min(death_rate, year) AS first_death_rate, "
+    "arg_max(death_rate, year) AS last_death_rate, "
+    "arg_max(crashes, year) - arg_min(crashes, year) AS crash_change, "
+    "arg_max(death_rate, year) - arg_min(death_rate, year) AS rate_change FROM t HAVING count(*) > 0"
+)
+
+DEADLIEST_COLLISIONS_SQL = _with(
+    REPORTS_CTE,
+    "g AS (SELECT vehicle_info, count(*) AS total, count_if(is_death) AS deaths FROM mreports "
+    "WHERE vehicle_info IS NOT NULL GROUP BY 1 HAVING count(*) >= 50)",
+    "t AS (SELECT *, 100.0::DOUBLE * deaths / total AS death_rate, "
+    "row_number() OVER (ORDER BY 100.0::DOUBLE * deaths / total DESC, vehicle_info COLLATE \"C\") AS rk FROM g)",
+) + (
+    "SELECT CAST(rk AS INTEGER) AS rank, t.vehicle_info, CAST(total AS BIGINT) AS total, "
+    "CAST(deaths AS BIGINT) AS deaths, death_rate, coalesce(p.short_label, substr(t.vehicle_info, 1, 8)) AS label "
+    "FROM t LEFT JOIN collision_partners p ON p.vehicle_info = t.vehicle_info WHERE rk <= 10"
+)
+
+DISTRICT_RISK_RANKING_SQL = _with(
+    REPORTS_CTE,
+    "g AS (SELECT district, count(*) AS reports, count_if(is_death) AS deaths, "
+    "100.0::DOUBLE * count_if(is_death) / count(*) AS death_rate FROM mreports WHERE district IS NOT NULL "
+    "GROUP BY 1 HAVING count(*) >= 50)",
+) + (
+    "SELECT district, CAST(reports AS BIGINT) AS reports, CAST(deaths AS BIGINT) AS deaths, death_rate, "
+    "CAST(row_number() OVER (ORDER BY death_rate DESC, district COLLATE \"C\") AS INTEGER) AS position, "
+    "CASE WHEN death_rate = max(death_rate) OVER () THEN 'highest' "
+    "WHEN death_rate = min(death_rate) OVER () THEN 'lowest' ELSE 'middle' END AS tag FROM g"
+)
+
+COLLISION_INTENSITY_MIX_SQL = _with(
+    REPORTS_CTE,
+    "k AS (SELECT vehicle_info, intensity FROM mreports WHERE vehicle_info IS NOT NULL AND intensity IN "
+    "('Death', 'Grievous Injury', 'Simple Injury', 'Property Damage'))",
+    "lv AS (SELECT DISTINCT vehicle_info FROM k)",
+    "i AS (SELECT unnest(['Death', 'Grievous Injury', 'Simple Injury', 'Property Damage']) AS intensity)",
+    "c AS (SELECT lv.vehicle_info, i.intensity, count(k.intensity) AS n FROM lv CROSS JOIN i LEFT JOIN k "
+    "ON k.vehicle_info = lv.vehicle_info AND k.intensity = i.intensity GROUP BY ALL)",
+) + (
+    "SELECT vehicle_info, intensity, CAST(n AS BIGINT) AS rows, "
+    + _rate("n", "sum(n) OVER (PARTITION BY vehicle_info)")
+    + " AS percent FROM c"
+)
+
+REPORT_ARRIVAL_LAG_SQL = _with(
+    REPORTS_CTE,
+    "g AS (SELECT year, CAST(year(received_at) - year AS INTEGER) AS lag_years, count(*) AS n FROM reports "
+    "WHERE year IS NOT NULL GROUP BY 1, 2)",
+) + (
+    "SELECT year, lag_years, CAST(n AS BIGINT) AS reports, "
+    + _rate("n", "sum(n) OVER (PARTITION BY year)")
+    + " AS share FROM g"
+)
+
+SOURCE_YEAR_COVERAGE_SQL = _with(REPORTS_CTE) + (
+    "SELECT source, year, CAST(count(*) AS BIGINT) AS reports, "
+    + _rate("count_if(is_motorcycle)", "count(*)") + " AS motorcycle_share, "
+    + _rate("count_if(is_death)", "count(intensity)")
+    + " AS death_share FROM reports WHERE year IS NOT NULL GROUP BY 1, 2"
+)
+
+_LINKS_CTE = (
+    "d AS (SELECT DISTINCT ON (report_id) * FROM reports ORDER BY report_id), "
+    "k AS (SELECT * FROM d WHERE district IS NOT NULL AND year IS NOT NULL AND vehicle_info IS NOT NULL "
+    "AND intensity IS NOT NULL AND narrative IS NOT NULL), "
+    "r AS (SELECT *, first_value(report_id) OVER w AS kept_report_id, first_value(source) OVER w AS kept_source, "
+    "count(*) OVER (PARTITION BY district, year, vehicle_info, intensity, narrative) AS n FROM k "
+    "WINDOW w AS (PARTITION BY district, year, vehicle_info, intensity, narrative ORDER BY received_at, report_id)), "
+    "links AS (SELECT report_id, kept_report_id, coalesce(source = kept_source, false) AS same_source FROM r "
+    "WHERE n > 1 AND report_id <> kept_report_id)"
+)
+
+CROSS_SOURCE_DUPLICATES_SQL = _with(REPORTS_CTE, _LINKS_CTE) + "SELECT * FROM links"
+
+DEDUPLICATED_YEARLY_TREND_SQL = _with(
+    REPORTS_CTE, _LINKS_CTE, "kept AS (SELECT * FROM d WHERE report_id NOT IN (SELECT report_id FROM links))"
+) + _trend("year", source="kept", where="is_motorcycle AND year IS NOT NULL")
+
+NARRATIVE_CIRCUMSTANCE_RATES_SQL = _with(
+    REPORTS_CTE,
+    "c AS (SELECT *, CASE WHEN narrative IS NULL THEN 'unknown' "
+    "WHEN lower(narrative) LIKE '%fled%' THEN 'fled' "
+    "WHEN lower(narrative) LIKE '%rain%' OR lower(narrative) LIKE '%wet%' THEN 'rain' "
+    "WHEN lower(narrative) LIKE '%midnight%' OR lower(narrative) LIKE '%dusk%' "
+    "OR lower(narrative) LIKE '%street lights%' THEN 'dark' "
+    "WHEN lower(narrative) LIKE '%overtaking%' THEN 'overtaking' ELSE 'other' END AS circumstance FROM mreports)",
+) + (
+    "SELECT circumstance, CAST(count(*) AS BIGINT) AS reports, CAST(count(intensity) AS BIGINT) AS crashes, "
+    "CAST(count_if(is_death) AS BIGINT) AS deaths, " + _rate("count_if(is_death)", "count(intensity)")
+    + " AS death_rate FROM c GROUP BY 1"
+)
+
+LATE_REPORT_TREND_REVISIONS_SQL = _with(
+    REPORTS_CTE,
+    "d AS (SELECT DISTINCT ON (report_id) * FROM reports ORDER BY report_id)",
+    "m AS (SELECT * FROM d WHERE is_motorcycle AND year IS NOT NULL)",
+    "lastyear AS (SELECT max(year(received_at)) AS l FROM reports)",
+    "grid AS (SELECT y.year, unnest(range(y.year, l + 1)) AS as_of FROM (SELECT DISTINCT year FROM m) y, lastyear "
+    "WHERE y.year <= l)",
+) + (
+    "SELECT grid.year, CAST(grid.as_of AS INTEGER) AS as_of, "
+    "CAST(count(m.intensity) AS BIGINT) AS crashes, CAST(count_if(m.is_death) AS BIGINT) AS deaths, "
+    + _rate("count_if(m.is_death)", "count(m.intensity)")
+    + " AS death_rate FROM grid LEFT JOIN m ON m.year = grid.year AND year(m.received_at) <= grid.as_of GROUP BY ALL"
+)
+
+# Audits and overview ----------------------------------------------------------
+
+_RANGES = [
+    ("rider_crashes", "Biker_Age", 15, 70), ("rider_crashes", "Riding_Experience", 0, 30),
+    ("rider_crashes", "Daily_Travel_Distance", 0, 150), ("rider_crashes", "Traffic_Density", 1, 8),
+    ("rider_crashes", "Speed_Limit", 40, 80), ("rider_crashes", "Bike_Speed", 20, 120),
+    ("rider_crashes", "Number_of_Vehicles", 1, 8), ("rider_crashes", "Biker_Alcohol", 0, 1),
+    ("fatal_persons", "age", 0, 120), ("fatal_persons", "hour", 0, 23), ("fatal_persons", "month", 1, 12),
+    ("crash_reports", "year", 2007, 2021),
+]
+
+NUMERIC_PARSE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count_if({_missing(c)}) AS BIGINT) AS missing, "
+    f"CAST(count_if(NOT {_missing(c)} AND NOT {_is_number(c)}) AS BIGINT) AS unparsable, "
+    f"CAST(count_if(NOT {_missing(c)} AND {_is_number(c)}) AS BIGINT) AS parsed, "
+    f"CAST(count_if(NOT {_missing(c)} AND {_is_number(c)} AND NOT ({_finite(_num(c))} "
+    f"AND {_num(c)} BETWEEN {lo} AND {hi})) AS BIGINT) AS out_of_range FROM {t}"
+    for t, c, lo, hi in _RANGES
+)
+
+UNMAPPED_CATEGORY_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, \"{c}\" AS value, CAST(count(*) AS BIGINT) AS rows FROM rider_crashes "
+    f"WHERE NOT {_missing(chr(34) + c + chr(34))} AND \"{c}\" NOT IN {_in(levels)} GROUP BY 2"
+    for c, levels in list(RIDER_CATEGORIES.items()) + [("Accident_Severity", SEVERITIES)]
+)
+
+
+def _delivery(table: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, CAST((SELECT count(*) FROM {table}) AS BIGINT) AS rows, "
+        f"CAST((SELECT count(DISTINCT {key}) FROM {table}) AS BIGINT) AS distinct_ids, "
+        f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS distinct_rows, "
+        f"CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) "
+        "AS extra_copies, "
+        f"CAST((SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY 1 HAVING count(*) > 1)) AS BIGINT) "
+        "AS ids_with_copies"
+    )
+
+
+DUPLICATE_DELIVERY_AUDIT_SQL = " UNION ALL ".join(
+    [_delivery("rider_crashes", "record_id"), _delivery("fatal_persons", "person_id"),
+     _delivery("crash_reports", "report_id")]
+)
+
+DATASET_OVERVIEW_SQL = _with(RIDERS_CTE, FATAL_CTE, REPORTS_CTE) + " UNION ALL ".join(
+    [
+        "SELECT 'rider_rows' AS metric, CAST(count(*) AS DOUBLE) AS value FROM riders",
+        "SELECT 'severe', CAST(count_if(Accident_Severity = 'Severe Accident') AS DOUBLE) FROM riders",
+        "SELECT 'moderate', CAST(count_if(Accident_Severity = 'Moderate Accident') AS DOUBLE) FROM riders",
+        "SELECT 'no_accident', CAST(count_if(Accident_Severity = 'No Accident') AS DOUBLE) FROM riders",
+        "SELECT 'severe_share', " + _rate("count_if(Accident_Severity = 'Severe Accident')", "count(*)")
+        + " FROM riders",
+        "SELECT 'moderate_share', " + _rate("count_if(Accident_Severity = 'Moderate Accident')", "count(*)")
+        + " FROM riders",
+        "SELECT 'no_accident_share', " + _rate("count_if(Accident_Severity = 'No Accident')", "count(*)")
+        + " FROM riders",
+    ]
+    + [f"SELECT 'mean_{c}', avg({c}) FROM riders" for c in RIDER_NUMBERS]
+    + [
+        "SELECT 'fatal_rows', CAST(count(*) AS DOUBLE) FROM fatal",
+        "SELECT 'fatal_motorcycle_rows', CAST(count_if(is_motorcycle) AS DOUBLE) FROM fatal",
+        "SELECT 'fatal_motorcycle_share', " + _rate("count_if(is_motorcycle)", "count(*)") + " FROM fatal",
+        "SELECT 'report_rows', CAST(count(*) AS DOUBLE) FROM reports",
+        "SELECT 'report_motorcycle_rows', CAST(count_if(is_motorcycle) AS DOUBLE) FROM reports",
+        "SELECT 'report_motorcycle_share', " + _rate("count_if(is_motorcycle)", "count(*)") + " FROM reports",
+        "SELECT 'truck_share', " + _rate("count_if(is_motorcycle AND vehicle_info LIKE '%Truck%')",
+                                        "count_if(is_motorcycle)") + " FROM reports",
+    ]
+)
+
+ORACLE_SQL: dict[str, str] = {
+    "prepare_riders": PREPARE_RIDERS_SQL,
+    "rider_severity_mix": RIDER_SEVERITY_MIX_SQL,
+    "behaviour_severity_mix": BEHAVIOUR_SEVERITY_MIX_SQL,
+    "environment_severity_mix": ENVIRONMENT_SEVERITY_MIX_SQL,
+    "age_group_severity_mix": AGE_GROUP_SEVERITY_MIX_SQL,
+    "licence_by_student": LICENCE_BY_STUDENT_SQL,
+    "key_behaviour_rates": KEY_BEHAVIOUR_RATES_SQL,
+    "traffic_density_rates": TRAFFIC_DENSITY_RATES_SQL,
+    "road_risk_ranking": ROAD_RISK_RANKING_SQL,
+    "risk_interactions": RISK_INTERACTIONS_SQL,
+    "risk_factor_table": RISK_FACTOR_TABLE_SQL,
+    "novice_uplift_by_age": NOVICE_UPLIFT_BY_AGE_SQL,
+    "factor_severe_rates": FACTOR_SEVERE_RATES_SQL,
+    "talk_smoke_association": TALK_SMOKE_ASSOCIATION_SQL,
+    "rider_segments": RIDER_SEGMENTS_SQL,
+    "confounder_profile": CONFOUNDER_PROFILE_SQL,
+    "excess_speed_by_severity": EXCESS_SPEED_BY_SEVERITY_SQL,
+    "rider_numeric_overview": RIDER_NUMERIC_OVERVIEW_SQL,
+    "rider_value_counts": RIDER_VALUE_COUNTS_SQL,
+    "fatal_median_age": FATAL_MEDIAN_AGE_SQL,
+    "fatal_months": FATAL_MONTHS_SQL,
+    "fatal_road_classes": FATAL_ROAD_CLASSES_SQL,
+    "fatal_driver_factors": FATAL_DRIVER_FACTORS_SQL,
+    "fatal_area_by_factor": FATAL_AREA_BY_FACTOR_SQL,
+    "fatal_factor_by_hour": FATAL_FACTOR_BY_HOUR_SQL,
+    "vehicle_comparison": VEHICLE_COMPARISON_SQL,
+    "fatal_age_comparison": FATAL_AGE_COMPARISON_SQL,
+    "fatal_case_involvement": FATAL_CASE_INVOLVEMENT_SQL,
+    "fatal_road_class_by_area": FATAL_ROAD_CLASS_BY_AREA_SQL,
+    "fatal_hour_month_matrix": FATAL_HOUR_MONTH_MATRIX_SQL,
+    "yearly_fatality_trend": YEARLY_FATALITY_TREND_SQL,
+    "district_year_trend": DISTRICT_YEAR_TREND_SQL,
+    "yearly_collision_type_trend": YEARLY_COLLISION_TYPE_TREND_SQL,
+    "district_fatality_rates": DISTRICT_FATALITY_RATES_SQL,
+    "fatality_rate_change": FATALITY_RATE_CHANGE_SQL,
+    "deadliest_collisions": DEADLIEST_COLLISIONS_SQL,
+    "district_risk_ranking": DISTRICT_RISK_RANKING_SQL,
+    "collision_intensity_mix": COLLISION_INTENSITY_MIX_SQL,
+    "report_arrival_lag": REPORT_ARRIVAL_LAG_SQL,
+    "source_year_coverage": SOURCE_YEAR_COVERAGE_SQL,
+    "cross_source_duplicates": CROSS_SOURCE_DUPLICATES_SQL,
+    "deduplicated_yearly_trend": DEDUPLICATED_YEARLY_TREND_SQL,
+    "narrative_circumstance_rates": NARRATIVE_CIRCUMSTANCE_RATES_SQL,
+    "late_report_trend_revisions": LATE_REPORT_TREND_REVISIONS_SQL,
+    "numeric_parse_audit": NUMERIC_PARSE_AUDIT_SQL,
+    "unmapped_category_audit": UNMAPPED_CATEGORY_AUDIT_SQL,
+    "duplicate_delivery_audit": DUPLICATE_DELIVERY_AUDIT_SQL,
+    "dataset_overview": DATASET_OVERVIEW_SQL,
+}

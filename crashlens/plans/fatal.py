@@ -29,6 +29,7 @@ from crashlens.plans.domains import (
     MOTORCYCLE_BODIES,
 )
 from crashlens.plans.riders import bin_values
+from crashlens.plans.shared import shared_path
 from crashlens.session import job_folder
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_table
@@ -62,6 +63,9 @@ def type_fatal_persons(raw: DataFrame) -> DataFrame:
 
 def typed_fatal_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of ``fatal_persons``; fails when a required column is missing."""
+    path = shared_path(data_dir, "fatal_persons")
+    if path:
+        return spark.read.parquet(path)
     raw = read_table(spark, data_dir, "fatal_persons", FATAL_REQUIRED)
     return type_fatal_persons(raw)
 

@@ -19,6 +19,7 @@ from crashlens.operators.dedup import one_per_key
 from crashlens.operators.rates import crosstab_percent, in_domain, period_trend, rate, supported_rate
 from crashlens.operators.ranking import position, tag_extremes, top_by_metric
 from crashlens.plans.domains import DEATH, INTENSITY_LEVELS, MOTORCYCLE_WORDS, REPORT_REQUIRED
+from crashlens.plans.shared import shared_path
 from crashlens.session import job_folder
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_table
@@ -51,6 +52,10 @@ def type_reports(raw: DataFrame, with_narrative: bool = False) -> DataFrame:
 
 def typed_reports(spark: SparkSession, data_dir: str, with_narrative: bool = False) -> DataFrame:
     """Typed rows of ``crash_reports``; fails when year, vehicle or intensity is missing."""
+    path = shared_path(data_dir, "crash_reports")
+    if path:
+        shared = spark.read.parquet(path)
+        return shared if with_narrative else shared.select(*REPORT_COLUMNS)
     required = REPORT_REQUIRED + (["narrative"] if with_narrative else [])
     raw = read_table(spark, data_dir, "crash_reports", required)
     return type_reports(raw, with_narrative)

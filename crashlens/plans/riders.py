@@ -45,6 +45,7 @@ from crashlens.plans.domains import (
     SEVERITY_LEVELS,
     SPEEDING_TOLERANCE,
 )
+from crashlens.plans.shared import shared_path
 from crashlens.session import job_folder
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_table
@@ -75,7 +76,7 @@ def type_riders(raw: DataFrame) -> DataFrame:
             F.col("Accident_Severity").isNotNull(),
             F.array_position(F.array(*[F.lit(s) for s in SEVERITY_LEVELS]), F.col("Accident_Severity")).cast("int"),
         ).alias("severity_rank"),
-        (F.col("Bike_Speed") - F.col("Speed_Limit")).alias("Speed_Over_Limit"),
+        F.nanvl(F.col("Bike_Speed") - F.col("Speed_Limit"), F.lit(None).cast("double")).alias("Speed_Over_Limit"),
         bin_values(F.col("Biker_Age"), AGE_EDGES, AGE_BANDS).alias("Age_Group"),
     )
 
@@ -86,7 +87,13 @@ def read_raw_riders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared_riders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rider rows, lazily: every severity analysis starts here."""
+    """Typed rider rows, lazily: every severity analysis starts here.
+
+    Inside a shared-inputs scope this is the written prepared table instead.
+    """
+    path = shared_path(data_dir, "riders")
+    if path:
+        return spark.read.parquet(path)
     return type_riders(read_raw_riders(spark, data_dir))
 
 

@@ -682,6 +682,31 @@ DATASET_OVERVIEW_SQL = _with(RIDERS_CTE, FATAL_CTE, REPORTS_CTE) + " UNION ALL "
     ]
 )
 
+def _quarantine_reason() -> tuple[str, str]:
+    bad_number, out_range = [], []
+    for t, c, lo, hi in _RANGES[:8]:
+        present = f"NOT {_missing(c)}"
+        bad_number.append(f"WHEN {present} AND (NOT {_is_number(c)} OR NOT {_finite(_num(c))}) THEN '{c}'")
+        out_range.append(
+            f"WHEN {present} AND {_is_number(c)} AND {_finite(_num(c))} AND NOT ({_num(c)} BETWEEN {lo} AND {hi}) "
+            f"THEN '{c}'"
+        )
+    return "CASE " + " ".join(bad_number) + " END", "CASE " + " ".join(out_range) + " END"
+
+
+_BAD_NUMBER, _OUT_OF_RANGE = _quarantine_reason()
+
+QUARANTINE_RIDER_ROWS_SQL = (
+    "WITH m AS (SELECT record_id, "
+    f"coalesce(Accident_Severity IN {_in(SEVERITIES)}, false) AS sev_ok, "
+    f"{_BAD_NUMBER} AS bad_number, {_OUT_OF_RANGE} AS out_range FROM rider_crashes) "
+    "SELECT CAST(record_id AS BIGINT) AS record_id, "
+    "CASE WHEN NOT sev_ok THEN 'bad_severity' WHEN bad_number IS NOT NULL THEN 'bad_number' "
+    "ELSE 'out_of_range' END AS reason, "
+    "CASE WHEN NOT sev_ok THEN NULL WHEN bad_number IS NOT NULL THEN bad_number ELSE out_range END AS column_name "
+    "FROM m WHERE NOT sev_ok OR bad_number IS NOT NULL OR out_range IS NOT NULL"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "prepare_riders": PREPARE_RIDERS_SQL,
     "rider_severity_mix": RIDER_SEVERITY_MIX_SQL,
@@ -731,4 +756,5 @@ ORACLE_SQL: dict[str, str] = {
     "unmapped_category_audit": UNMAPPED_CATEGORY_AUDIT_SQL,
     "duplicate_delivery_audit": DUPLICATE_DELIVERY_AUDIT_SQL,
     "dataset_overview": DATASET_OVERVIEW_SQL,
+    "quarantine_rider_rows": QUARANTINE_RIDER_ROWS_SQL,
 }

@@ -63,21 +63,29 @@ def write_shared_inputs(spark: SparkSession, data_dir: str, root: str) -> None:
         share(data_dir, name, path)
 
 
-def run_study(spark: SparkSession, data_dir: str, root: str) -> list[tuple[str, int]]:
+FOREST_RESULTS = {"severity_drivers", "model_evaluation", "cross_validated_f1", "environment_contribution"}
+
+
+def run_study(
+    spark: SparkSession, data_dir: str, root: str, settings: severity_model.ForestSettings | None = None
+) -> list[tuple[str, int]]:
     """Write every study result under ``root``; returns ``(result, rows)`` per table."""
     written = []
     write_shared_inputs(spark, data_dir, root)
     try:
         for name, job in STUDY_RESULTS:
-            path = write_table(job(spark, data_dir), f"{root}/results/{name}")
+            df = job(spark, data_dir, settings) if name in FOREST_RESULTS else job(spark, data_dir)
+            path = write_table(df, f"{root}/results/{name}")
             written.append((name, spark.read.parquet(path).count()))
     finally:
         release(data_dir)
     return written
 
 
-def severity_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def severity_report_refresh(
+    spark: SparkSession, data_dir: str, settings: severity_model.ForestSettings | None = None
+) -> DataFrame:
     """Run the whole study from the raw tables; one row per published result with its row count."""
     root = job_folder(spark, "severity_report", data_dir)
-    written = run_study(spark, data_dir, root)
+    written = run_study(spark, data_dir, root, settings)
     return spark.createDataFrame(written, "result string, rows bigint")

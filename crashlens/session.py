@@ -1,9 +1,10 @@
 """Session helpers: where jobs keep checkpoints and write their result tables.
 
-Jobs never pick a machine-local folder. Checkpoints go to the folder the
-cluster names in ``spark.checkpoint.dir`` (or the one set on the SparkContext),
-and result tables go to ``crashlens.output.dir`` when set, else to a
-``crashlens`` folder inside the checkpoint folder.
+Jobs never pick a machine-local folder of their own. Checkpoints go to the
+folder the cluster names in ``spark.checkpoint.dir`` (or the one set on the
+SparkContext, else one under the warehouse directory), and result tables go to
+``crashlens.output.dir`` when set, else to a ``crashlens`` folder inside the
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,17 +19,16 @@ OUTPUT_DIR_CONF = "crashlens.output.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir``; when only the SparkContext has one, uses
-    that. Raises when neither is set, because a job that must survive lost
-    executors needs a shared folder to cut lineage into.
+    Reads ``spark.checkpoint.dir``, then the folder set on the SparkContext.
+    When neither is set, uses a ``crashlens_checkpoints`` folder under the
+    session's warehouse directory (``spark.sql.warehouse.dir``), which a
+    cluster points at shared storage. The chosen folder is set on the
+    SparkContext so ``DataFrame.checkpoint`` writes there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/crashlens_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

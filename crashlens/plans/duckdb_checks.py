@@ -707,6 +707,46 @@ QUARANTINE_RIDER_ROWS_SQL = (
     "FROM m WHERE NOT sev_ok OR bad_number IS NOT NULL OR out_range IS NOT NULL"
 )
 
+EXCESS_SPEED_BAND_RATES_SQL = _with(
+    RIDERS_CTE,
+    "b AS (SELECT * FROM (VALUES ('at_or_under', 1), ('over_0_10', 2), ('over_10_20', 3), ('over_20_30', 4), "
+    "('over_30', 5)) t(band, band_order))",
+    f"r AS (SELECT severe, CASE WHEN NOT {_finite('Speed_Over_Limit')} THEN NULL "
+    "WHEN Speed_Over_Limit <= 0 THEN 'at_or_under' WHEN Speed_Over_Limit <= 10 THEN 'over_0_10' "
+    "WHEN Speed_Over_Limit <= 20 THEN 'over_10_20' WHEN Speed_Over_Limit <= 30 THEN 'over_20_30' "
+    "ELSE 'over_30' END AS band FROM riders)",
+) + (
+    "SELECT b.band, CAST(b.band_order AS INTEGER) AS band_order, CAST(count(r.band) AS BIGINT) AS rows, "
+    "CAST(count_if(r.severe) AS BIGINT) AS severe, coalesce(" + _rate("count_if(r.severe)", "count(r.band)")
+    + ", 0.0) AS severe_rate FROM b LEFT JOIN r USING (band) GROUP BY ALL"
+)
+
+FATAL_PERSON_TYPE_MIX_SQL = _with(
+    FATAL_CTE,
+    "k AS (SELECT CASE WHEN is_motorcycle THEN 'motorcycle' ELSE 'other' END AS cohort, a_ptype FROM fatal "
+    "WHERE a_ptype IN ('Driver', 'Passenger', 'Pedestrian', 'Cyclist'))",
+    "grid AS (SELECT * FROM (SELECT unnest(['motorcycle', 'other']) AS cohort), "
+    "(SELECT unnest(['Driver', 'Passenger', 'Pedestrian', 'Cyclist']) AS a_ptype))",
+    "c AS (SELECT grid.cohort, grid.a_ptype, count(k.a_ptype) AS n FROM grid LEFT JOIN k "
+    "ON k.cohort = grid.cohort AND k.a_ptype = grid.a_ptype GROUP BY ALL)",
+) + (
+    "SELECT cohort, a_ptype, CAST(n AS BIGINT) AS rows, " + _rate("n", "sum(n) OVER (PARTITION BY cohort)")
+    + " AS percent FROM c"
+)
+
+SOURCE_INTENSITY_MIX_SQL = _with(
+    REPORTS_CTE,
+    "k AS (SELECT source, intensity FROM mreports WHERE source IS NOT NULL AND intensity IN "
+    "('Death', 'Grievous Injury', 'Simple Injury', 'Property Damage'))",
+    "lv AS (SELECT DISTINCT source FROM k)",
+    "i AS (SELECT unnest(['Death', 'Grievous Injury', 'Simple Injury', 'Property Damage']) AS intensity)",
+    "c AS (SELECT lv.source, i.intensity, count(k.intensity) AS n FROM lv CROSS JOIN i LEFT JOIN k "
+    "ON k.source = lv.source AND k.intensity = i.intensity GROUP BY ALL)",
+) + (
+    "SELECT source, intensity, CAST(n AS BIGINT) AS rows, " + _rate("n", "sum(n) OVER (PARTITION BY source)")
+    + " AS percent FROM c"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "prepare_riders": PREPARE_RIDERS_SQL,
     "rider_severity_mix": RIDER_SEVERITY_MIX_SQL,
@@ -757,4 +797,7 @@ ORACLE_SQL: dict[str, str] = {
     "duplicate_delivery_audit": DUPLICATE_DELIVERY_AUDIT_SQL,
     "dataset_overview": DATASET_OVERVIEW_SQL,
     "quarantine_rider_rows": QUARANTINE_RIDER_ROWS_SQL,
+    "excess_speed_band_rates": EXCESS_SPEED_BAND_RATES_SQL,
+    "fatal_person_type_mix": FATAL_PERSON_TYPE_MIX_SQL,
+    "source_intensity_mix": SOURCE_INTENSITY_MIX_SQL,
 }

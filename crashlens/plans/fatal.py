@@ -247,3 +247,18 @@ def approx_fatal_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     df = typed_fatal_persons(spark, data_dir).withColumn("cohort", cohort())
     out = approx_quantiles(df, ["cohort"], F.col("age"), [0.1, 0.25, 0.5, 0.75, 0.9])
     return out.select("cohort", "p", "n", "value")
+
+
+PERSON_TYPES = ["Driver", "Passenger", "Pedestrian", "Cyclist"]
+
+
+def fatal_person_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-type mix (driver, passenger, pedestrian, cyclist) of motorcycle persons beside all others.
+
+    Rows need a person type exactly as listed; both cohorts show all four types.
+    """
+    df = typed_fatal_persons(spark, data_dir)
+    out = crosstab_percent(
+        df, [("cohort", cohort())], F.col("a_ptype"), PERSON_TYPES, "a_ptype", complete={"cohort": COHORTS}
+    )
+    return out.select(F.col("level").alias("cohort"), "a_ptype", "rows", "percent")

@@ -304,3 +304,10 @@ def approx_collision_type_count(spark: SparkSession, data_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("reports"),
         F.approx_count_distinct("vehicle_info", 0.01).alias("distinct_types"),
     )
+
+
+def source_intensity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intensity mix of motorcycle reports per reporting source, to expose source reporting bias."""
+    df = motorcycle_reports(spark, data_dir)
+    out = crosstab_percent(df, [("source", F.col("source"))], F.col("intensity"), INTENSITY_LEVELS, "intensity")
+    return out.select(F.col("level").alias("source"), "intensity", "rows", "percent")

@@ -423,3 +423,35 @@ def approx_speed_quantiles_by_road(spark: SparkSession, data_dir: str) -> DataFr
     ).where(F.col("Road_Type").isNotNull())
     out = approx_quantiles(long, ["Road_Type", "measure"], F.col("value"), [0.25, 0.5, 0.75])
     return out.select("Road_Type", "measure", "p", "n", "value")
+
+
+# Bands of speed over the limit (km/h), right-closed: at or under the limit, then 10 km/h steps.
+EXCESS_BANDS = [
+    ("at_or_under", None, 0.0),
+    ("over_0_10", 0.0, 10.0),
+    ("over_10_20", 10.0, 20.0),
+    ("over_20_30", 20.0, 30.0),
+    ("over_30", 30.0, None),
+]
+
+
+def excess_speed_band(c: Column) -> Column:
+    """The band of a finite speed over the limit; missing or non-finite gives null."""
+    out = None
+    for name, lo, hi in EXCESS_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (c > F.lit(lo))
+        if hi is not None:
+            cond = cond & (c <= F.lit(hi))
+        out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
+    return F.when(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), out)
+
+
+def excess_speed_band_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severe-accident rate per band of speed over the limit, every band shown (dose-response of speeding)."""
+    df = _riders(spark, data_dir)
+    names = [b for b, _, _ in EXCESS_BANDS]
+    out = listed_rates(df, [("excess", excess_speed_band(F.col("Speed_Over_Limit")), names)], severe())
+    order = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("level")).cast("int")
+    return out.select(F.col("level").alias("band"), order.alias("band_order"), "rows", "severe", "severe_rate")

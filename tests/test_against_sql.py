@@ -63,6 +63,9 @@ QUERIES = {
     "duplicate_delivery_audit": audits.duplicate_delivery_audit,
     "dataset_overview": audits.dataset_overview,
     "quarantine_rider_rows": audits.quarantine_rider_rows,
+    "excess_speed_band_rates": riders.excess_speed_band_rates,
+    "fatal_person_type_mix": fatal.fatal_person_type_mix,
+    "source_intensity_mix": reports.source_intensity_mix,
 }
 
 

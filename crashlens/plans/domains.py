@@ -81,3 +81,13 @@ REPORT_REQUIRED = ["year", "vehicle_info", "accident_intensity"]
 MOTORCYCLE_WORDS = ["Motorcycle", "motorcycle"]
 DEATH = "Death"
 INTENSITY_LEVELS = ["Death", "Grievous Injury", "Simple Injury", "Property Damage"]
+
+# Landed schemas of the raw tables (every measure still text), as streams read them.
+RAW_SCHEMAS = {
+    "rider_crashes": "record_id bigint, "
+    + ", ".join(f"{c} string" for c in RIDER_NUMBERS + list(RIDER_CATEGORIES) + ["Accident_Severity"]),
+    "crash_reports": "report_id bigint, source string, district string, year string, vehicle_info string, "
+    "accident_intensity string, narrative string, received_at timestamp_ntz",
+    "fatal_persons": "person_id bigint, st_case bigint, veh_no int, per_no int, a_body string, age string, "
+    "hour string, month string, a_roadfc string, driver_factor string, a_ru string, sex string, a_ptype string",
+}

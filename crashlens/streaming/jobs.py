@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from crashlens.operators.rates import in_domain, rate
-from crashlens.plans.domains import REPORT_REQUIRED, RIDER_CATEGORIES, SEVERE
+from crashlens.plans.domains import RAW_SCHEMAS, REPORT_REQUIRED, RIDER_CATEGORIES, SEVERE
 from crashlens.plans.reports import REPORT_COLUMNS, type_reports
 from crashlens.plans.riders import RIDER_COLUMNS, type_riders
 from crashlens.session import job_folder
@@ -41,14 +41,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A streaming read of ``<data_dir>/<name>.parquet`` with the table's fixed schema.
+    """A streaming read of ``<data_dir>/<name>.parquet`` with the table's declared raw schema.
 
     A table folder is streamed file by file as files land in it; a single
     file is streamed from its parent folder through a file-name filter.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader: DataStreamReader = spark.readStream.schema(schema)
+    reader: DataStreamReader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_directory(spark, path):

@@ -10,6 +10,7 @@ and nothing of an earlier run beside it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,16 +68,29 @@ FOREST_RESULTS = {"severity_drivers", "model_evaluation", "cross_validated_f1",
 
 
 def run_study(
-    spark: SparkSession, data_dir: str, root: str, settings: severity_model.ForestSettings | None = None
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    settings: severity_model.ForestSettings | None = None,
+    parallelism: int = 4,
 ) -> list[tuple[str, int]]:
-    """Write every study result under ``root``; returns ``(result, rows)`` per table."""
-    written = []
+    """Write every study result under ``root``; returns ``(result, rows)`` per table.
+
+    Up to ``parallelism`` analyses are submitted at once from driver threads;
+    each is an independent set of Spark jobs over the shared inputs, so small
+    analyses overlap instead of waiting for the forest fits.
+    """
     write_shared_inputs(spark, data_dir, root)
+
+    def publish(item: tuple[str, Callable[..., DataFrame]]) -> tuple[str, int]:
+        name, job = item
+        df = job(spark, data_dir, settings) if name in FOREST_RESULTS else job(spark, data_dir)
+        path = write_table(df, f"{root}/results/{name}")
+        return name, spark.read.parquet(path).count()
+
     try:
-        for name, job in STUDY_RESULTS:
-            df = job(spark, data_dir, settings) if name in FOREST_RESULTS else job(spark, data_dir)
-            path = write_table(df, f"{root}/results/{name}")
-            written.append((name, spark.read.parquet(path).count()))
+        with ThreadPool(max(1, parallelism)) as pool:
+            written = pool.map(publish, STUDY_RESULTS)
     finally:
         release(data_dir)
     return written

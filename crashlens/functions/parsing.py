@@ -40,9 +40,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed from both ends before a value is judged.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def trimmed(c: Column | str) -> Column:
     """The value with leading and trailing white space removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def is_null_token(c: Column | str) -> Column:

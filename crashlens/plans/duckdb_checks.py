@@ -331,7 +331,7 @@ CONFOUNDER_PROFILE_SQL = _with(
     "WHERE Road_Type IN ('City Road', 'Highway', 'Village Road') "
     "UNION ALL BY NAME SELECT 'Road_condition' AS grouping, Road_condition AS level, * EXCLUDE (Road_condition) "
     "FROM riders WHERE Road_condition IN ('Dry', 'Wet') "
-    "UNION ALL BY NAME SELECT 'Age_Group|Wearing_Helmet' AS grouping, Age_Group || '|' || Wearing_Helmet AS level, "
+    "UNION ALL BY NAME SELECT 'Age_Group x Wearing_Helmet' AS grouping, Age_Group || '|' || Wearing_Helmet AS level, "
     "* FROM riders WHERE Age_Group IS NOT NULL AND Wearing_Helmet IN ('No', 'Yes'))",
 ) + (
     "SELECT grouping, level, CAST(count(*) AS BIGINT) AS rows, 100.0 * avg(Biker_Alcohol) AS drinking_rate, "

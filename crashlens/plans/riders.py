@@ -351,7 +351,7 @@ def confounder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     groupings = F.array(
         F.struct(F.lit("Road_Type").alias("grouping"), level("Road_Type").alias("level")),
         F.struct(F.lit("Road_condition").alias("grouping"), level("Road_condition").alias("level")),
-        F.struct(F.lit("Age_Group|Wearing_Helmet").alias("grouping"), band_helmet.alias("level")),
+        F.struct(F.lit("Age_Group x Wearing_Helmet").alias("grouping"), band_helmet.alias("level")),
     )
     long = df.select(
         F.explode(groupings).alias("_g"),

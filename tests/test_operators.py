@@ -150,3 +150,18 @@ def test_copies_and_delivery_audit(spark):
     assert numbered == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1)]
     r = delivery_audit(df, "id", "t").collect()[0]
     assert (r["rows"], r["distinct_ids"], r["distinct_rows"], r["extra_copies"], r["ids_with_copies"]) == (6, 3, 3, 3, 2)
+
+
+def test_hot_key_copies_are_numbered_in_chunks_across_tasks(spark):
+    # One key holds most rows; with chunks of 7 its copies are regenerated by several tasks.
+    rows = [(7, "hot")] * 60 + [(1, "a"), (1, "a"), (2, None)] + [(9, "warm")] * 7 + [(8, "eight")] * 8
+    df = spark.createDataFrame(rows, "id long, v string").repartition(3)
+    out = number_copies(df, "id", chunk=7)
+    got = sorted((r["id"], r["v"], r["copy_index"]) for r in out.collect())
+    expected = sorted(
+        [(7, "hot", i) for i in range(1, 61)] + [(1, "a", 1), (1, "a", 2), (2, None, 1)]
+        + [(9, "warm", i) for i in range(1, 8)] + [(8, "eight", i) for i in range(1, 9)]
+    )
+    assert got == expected
+    hot_tasks = out.where("id = 7").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert hot_tasks > 1

@@ -47,6 +47,7 @@ from crashlens.plans.domains import (
 )
 from crashlens.plans.shared import shared_path
 from crashlens.session import job_folder
+from crashlens.sources.csv import csv_scan
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_table
 
@@ -104,6 +105,20 @@ def prepare_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def prepare_riders_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Write the prepared rider table from landed CSV files and return it.
+
+    The CSV files (one header row, fields as text) are read by header name and
+    typed by the same projection as the Parquet table, so landing the same
+    records either way gives the same prepared rows. Large files are split
+    across tasks (records are single-line).
+    """
+    raw = csv_scan(spark, csv_path, RIDER_COLUMNS).select(*RIDER_COLUMNS)
+    path = job_folder(spark, "prepared_riders_csv", csv_path)
+    write_table(type_riders(raw), path)
+    return spark.read.parquet(path)
+
+
 # Shared row predicates ----------------------------------------------------
 
 

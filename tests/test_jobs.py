@@ -68,14 +68,14 @@ def test_quarantine_splits_every_row_once(spark):
 def test_csv_scan_round_trip(spark, scratch):
     path = os.path.join(scratch, "landed.csv")
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write('a,b\nNA,1\nNone,2\nN/A,3\n,4\n"x ""y"", z",5\n')
+        fh.write('a,b\nNA,1\nNone,2\nN/A,3\n,4\n"x ""y"", z",5\n" Highway ",6\n')
     got = [tuple(r) for r in csv_scan(spark, path, ["a", "b"]).collect()]
-    assert [g[0] for g in got] == [None, None, None, None, 'x "y", z']
+    assert [g[0] for g in got] == [None, None, None, None, 'x "y", z', " Highway "]
     with pytest.raises(MissingColumnsError):
         csv_scan(spark, path, ["a", "c"])
     out = write_table(csv_scan(spark, path), os.path.join(scratch, "roundtrip"), "csv")
-    again = spark.read.option("header", True).option("escape", '"').csv(out)
-    assert sorted(r["b"] for r in again.collect()) == ["1", "2", "3", "4", "5"]
+    again = csv_scan(spark, out)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(got)
 
 
 def test_upsert_is_idempotent_and_keyed(spark, scratch):

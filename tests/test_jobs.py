@@ -75,7 +75,11 @@ def test_csv_scan_round_trip(spark, scratch):
         csv_scan(spark, path, ["a", "c"])
     out = write_table(csv_scan(spark, path), os.path.join(scratch, "roundtrip"), "csv")
     again = csv_scan(spark, out)
-    assert sorted(tuple(r) for r in again.collect()) == sorted(got)
+
+    def key(row):
+        return tuple("" if v is None else "~" + v for v in row)
+
+    assert sorted((tuple(r) for r in again.collect()), key=key) == sorted(got, key=key)
 
 
 def test_upsert_is_idempotent_and_keyed(spark, scratch):

@@ -40,7 +40,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# White space removed from both ends before a value is judged.
+# White space removed from both ends before a value is checked.
 WHITE_SPACE = " \t\n\r\f\v"
 
 

@@ -23,6 +23,10 @@ BYTE_VALUES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: Upper-case ASCII letters to lower-case ones; other bytes to themselves.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[ord("A") : ord("Z") + 1] += 32
+
 _powers: dict[int, np.ndarray] = {}
 
 

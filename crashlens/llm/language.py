@@ -20,17 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.bytehash import text_slices
+from crashlens.llm.bytehash import FOLD, text_slices
 
 UNKNOWN = "und"
 ORDER = 3
 #: Symbols of the trees: the most frequent bytes of the training texts; the last symbol stands for all others.
 SYMBOLS = 48
 
-#: Upper-case ASCII letters count as lower-case ones.
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[ord("A") : ord("Z") + 1] += 32
-
 
 def with_context(symbols: np.ndarray, offsets: np.ndarray, blank: int) -> list[np.ndarray]:
     """Each symbol's ORDER predecessors, farthest first, then itself; before a text lie blanks."""
@@ -85,10 +81,17 @@ class LanguageModel:
         return table
 
 
-#: The last model's tables in this worker process, by the model's identity.
 _tables: dict[str, tuple[np.ndarray, np.ndarray]] = {}
 
 
+def worker_tables(identity: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and code lengths of a model, built once in each worker process."""
+    if identity not in _tables:
+        _tables.clear()
+        _tables[identity] = (model.symbol_of, model.code_lengths)
+    return _tables[identity]
+
+
 def train(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
     """Learns a model from (text, lang); rows without a text or a language are left out.
 
@@ -138,10 +141,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("language int, score double, bits double")
     def code(texts_in: pa.Array) -> pa.Array:
-        if identity not in _tables:
-            _tables.clear()
-            _tables[identity] = (model.symbol_of, model.code_lengths)
-        symbol_of, bits = _tables[identity]
+        symbol_of, bits = worker_tables(identity, model)
         best, share = np.zeros(len(texts_in), np.int32), np.zeros(len(texts_in))
         rate = np.full(len(texts_in), np.nan)
         for texts in text_slices(texts_in):

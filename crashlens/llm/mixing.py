@@ -112,9 +112,11 @@ def mix_documents(docs: DataFrame, weigh=cyclic_weights, most_repeats: int = 3,
     inner = docs.select(F.struct(*names).alias("row"), "doc_id", "source", "text")
     keyed = with_keys(inner, seed)
     taken = taken_words(keyed, mix_plan(keyed, weigh, most_repeats))
-    shorter = F.regexp_extract("text", F.concat(F.lit(r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), F.col("part").cast("string"), F.lit("}+")), F.lit(0))
+    space, word = r"[\x20\x09-\x0D]*+", r"[^\x20\x09-\x0D]++"
+    pattern = F.concat(F.lit(f"^{space}(?:{word}{space}){{"), (F.col("part") - 1).cast("string"), F.lit(f"}}+{word}"))
+    shorter = F.regexp_substr("text", pattern)
     whole = F.when(F.col("size") > 0, F.col("epochs") + (F.col("part") == F.col("size")).cast("long")).otherwise(0)
-    cut = F.when((F.col("part") > 0) & (F.col("part") < F.col("size")), F.array(F.rtrim(shorter))).otherwise(F.array().cast("array<string>"))
+    cut = F.when((F.col("part") > 0) & (F.col("part") < F.col("size")), F.array(shorter)).otherwise(F.array().cast("array<string>"))
     copies = taken.withColumn("text", F.explode(F.concat(F.array_repeat("text", whole.cast("int")), cut)))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return copies.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in names])

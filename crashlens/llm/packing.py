@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -17,58 +19,98 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.bytehash import TextSlice, text_slices
+from crashlens.llm.bytehash import FOLD, TextSlice, text_slices
 from crashlens.session import checkpoint_root
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
+#: Marks that may end a word; always tokens apart from a letter or digit before them.
+IS_TAIL, IS_PLAIN = np.zeros(256, bool), np.zeros(256, bool)
+IS_TAIL[list(b".,;:!?)'\"]}*#$%&-")] = True
+IS_PLAIN[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")] = True
+
+
 class WordTokenizer:
-    """Token ids of whole texts from a tokenizer file that never joins text across white space.
+    """Token ids of whole texts, for a lower-casing tokenizer file that never joins text across white space.
 
-    Words repeat, so each distinct word is tokenised once and remembered; at most
-    ``memory`` words are held, then the memory starts afresh.
+    Words repeat, so each distinct word, without the marks at its end, is tokenised
+    once and its ids are remembered under its 64-bit hash. At most about ``memory``
+    words are held, then the memory starts afresh.
     """
 
-    def __init__(self, path: str, memory: int = 400_000) -> None:
+    def __init__(self, path: str, memory: int = 2_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.memory = memory
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def ids(self, texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids of the slice, and for each text the number of ids before it."""
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Tokenises words and adds them to the memory, which stays sorted by hash."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        count = np.fromiter(map(len, found), np.int32, len(found))
+        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
+        first = len(self.ids) + np.cumsum(count) - count
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.first, self.count = np.insert(self.first, place, first), np.insert(self.count, place, count)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def units(self, texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of the parts to look up (words, and the marks at their ends), and the parts before each text."""
         starts, ends, before = texts.words
+        solid = np.maximum.accumulate(np.where(IS_TAIL[texts.data], -1, np.arange(len(texts.data))))[ends - 1]
+        tail = (solid >= starts) & (solid < ends - 1) & IS_PLAIN[texts.data[solid]]
+        core = np.where(tail, solid + 1, ends)
+        at = np.arange(len(starts)) + np.cumsum(tail) - tail
+        part_starts = np.empty(len(starts) + int(tail.sum()), np.int64)
+        part_ends = np.empty_like(part_starts)
+        part_starts[at], part_ends[at] = starts, core
+        part_starts[at[tail] + 1], part_ends[at[tail] + 1] = core[tail], ends[tail]
+        return part_starts, part_ends, np.append(at, len(part_starts))[before]
+
+    def encode(self, texts: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of the slice, and for each text the number of ids before it."""
+        if b"<|" not in texts.data.tobytes():  # the tokenizer knows some strings that begin so, in lower case only
+            texts = TextSlice(texts.first, FOLD[texts.data], texts.offsets)
+        starts, ends, before = self.units(texts)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(before), np.int64)
-        _, sample, which = np.unique(texts.span_hashes(starts, ends), return_index=True, return_inverse=True)
+        hashes, sample, which = np.unique(texts.span_hashes(starts, ends), return_index=True, return_inverse=True)
+        if len(self.hashes) > self.memory:
+            self.forget()
+        new = ~np.isin(hashes, self.hashes, assume_unique=True) if len(self.hashes) else np.ones(len(hashes), bool)
         raw = texts.data.tobytes()
-        words = [raw[a:b] for a, b in zip(starts[sample].tolist(), ends[sample].tolist(), strict=True)]
-        if len(self.known) > self.memory:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32)
-        parts = [self.known[w] for w in words]
-        lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-        first = np.cumsum(lengths) - lengths
-        counts = lengths[which]
+        spans = zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)
+        self.learn(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
+        known = np.searchsorted(self.hashes, hashes)
+        counts = self.count[known][which].astype(np.int64)
         ends_at = np.cumsum(counts)
-        index = np.arange(ends_at[-1]) + np.repeat(first[which] - (ends_at - counts), counts)
-        return np.concatenate(parts)[index], np.concatenate([[0], ends_at])[before]
+        index = np.arange(ends_at[-1]) + np.repeat(self.first[known][which] - (ends_at - counts), counts)
+        return self.ids[index], np.append(0, ends_at)[before]
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process; its memory serves all tasks."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int) -> DataFrame:
     """Tokenises (doc_id, text) and cuts each document, its end id included, every ``length`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for texts in text_slices(batch.column(1)):
-                ids, before = tokenizer.ids(texts)
+            for texts in text_slices(batch.column(1), 4 << 20):
+                ids, before = tokenizer.encode(texts)
                 rows = []
                 for i in range(len(texts)):
                     own = np.append(ids[before[i] : before[i + 1]], np.uint32(end_id)).astype("<u4")

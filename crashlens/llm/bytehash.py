@@ -13,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 
@@ -30,6 +31,16 @@ FOLD[ord("A") : ord("Z") + 1] += 32
 _powers: dict[int, np.ndarray] = {}
 
 
+def bound_batches(spark: SparkSession, rows: int = 2000, size: int = 8 << 20) -> None:
+    """Lets Python workers get at most this many rows and bytes at once, so long texts fit their memory."""
+    for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
+        setting = f"spark.sql.execution.arrow.{name}"
+        now = spark.conf.get(setting)
+        # Spark writes a size setting's default with its unit.
+        if not now.isdigit() or not 0 < int(now) <= most:
+            spark.conf.set(setting, str(most))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 ... base**n modulo 2**64; kept and regrown by doubling."""
     known = _powers.get(base)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.bytehash import FOLD, text_slices
+from crashlens.llm.bytehash import FOLD, bound_batches, text_slices
 
 UNKNOWN = "und"
 ORDER = 3
@@ -137,6 +137,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with score 0 and no bits. Ties go to the first language by name.
     Columns of the same names in ``docs`` are replaced.
     """
+    bound_batches(docs.sparkSession)
     identity = hashlib.sha1(repr(model.languages).encode() + model.grams.tobytes() + model.counts.tobytes()).hexdigest()
 
     @F.arrow_udf("language int, score double, bits double")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.bytehash import FOLD, TextSlice, text_slices
+from crashlens.llm.bytehash import FOLD, TextSlice, bound_batches, text_slices
 from crashlens.session import checkpoint_root
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -162,6 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length
     more pieces mean more groups, not larger ones.
     """
     checkpoint_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     pieces = token_pieces(docs, tokenizer_path, end_id, length).checkpoint()
     groups = max(1, round(pieces.count() / group_pieces))
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import html_text, language, mixing, near_duplicates, packing, personal_data, quality
+from crashlens.llm import html_text, language, mixing, near_duplicates, packing, personal_data, quality, repeated_passages
+from crashlens.llm.bytehash import bound_batches
 from crashlens.sources import read_table
 
 
@@ -22,6 +23,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.taken_words(docs, mixing.mix_plan(docs)).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing repeated passages of 200 bytes takes from every document, and a digest of what is left."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -30,6 +37,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
+    bound_batches(spark)
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", html_text.extract_text("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 FOUND = "array<struct<start:bigint,rank:int,end:bigint,score:double>>"
 MATCHES = "array<struct<start:bigint,end:bigint,match:string>>"
-OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
 def luhn(number: Column) -> Column:

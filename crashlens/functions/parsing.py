@@ -85,5 +85,4 @@ def is_finite(c: Column | str) -> Column:
 
 def truncate_to_int(c: Column | str) -> Column:
     """Parse text as a number and truncate it toward zero; non-finite gives null."""
-    x = parse_number(c)
-    return F.when(is_finite(x), x.try_cast("int"))
+    return parse_number(c).try_cast("int")

@@ -40,7 +40,7 @@ class WordTokenizer:
     words are held, then the memory starts afresh.
     """
 
-    def __init__(self, path: str, memory: int = 2_000_000) -> None:
+    def __init__(self, path: str, memory: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -109,7 +109,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int)
         tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for texts in text_slices(batch.column(1), 4 << 20):
+            for texts in text_slices(batch.column(1)):
                 ids, before = tokenizer.encode(texts)
                 rows = []
                 for i in range(len(texts)):

@@ -31,7 +31,7 @@ FOLD[ord("A") : ord("Z") + 1] += 32
 _powers: dict[int, np.ndarray] = {}
 
 
-def bound_batches(spark: SparkSession, rows: int = 2000, size: int = 8 << 20) -> None:
+def bound_batches(spark: SparkSession, rows: int = 2000, size: int = 2 << 20) -> None:
     """Lets Python workers get at most this many rows and bytes at once, so long texts fit their memory."""
     for name, most in (("maxRecordsPerBatch", rows), ("maxBytesPerBatch", size)):
         setting = f"spark.sql.execution.arrow.{name}"

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.bytehash import FOLD, bound_batches, text_slices
+from crashlens.llm.workers import keep
 
 UNKNOWN = "und"
 ORDER = 3
@@ -58,7 +59,6 @@ class LanguageModel:
         symbols[frequent] = np.arange(len(frequent))
         return symbols[FOLD]
 
-    @cached_property
     def code_lengths(self) -> np.ndarray:
         """Bits of every (context, symbol) in every language, one row per context and symbol."""
         cells = SYMBOLS ** (ORDER + 1)
@@ -73,23 +73,17 @@ class LanguageModel:
             for order in range(ORDER + 1):
                 seen = full.reshape(-1, SYMBOLS**order, SYMBOLS).sum(0)
                 total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-                weight = np.maximum(total + kinds, 1)
-                escape = np.where(total > 0, kinds / weight, 1)
+                weight = np.maximum(total + kinds, 1).astype(np.float32)
+                escape = np.where(total > 0, kinds / weight, 1).astype(np.float32)
                 shorter = np.tile(chance, (len(seen) // len(chance), 1))
                 chance = np.where(seen > 0, seen / weight, escape * shorter)
             table[:, k] = -np.log2(chance.ravel())
         return table
 
 
-_tables: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-
-
 def worker_tables(identity: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and code lengths of a model, built once in each worker process."""
-    if identity not in _tables:
-        _tables.clear()
-        _tables[identity] = (model.symbol_of, model.code_lengths)
-    return _tables[identity]
+    return keep(f"language {identity}", lambda: (model.symbol_of, model.code_lengths()))
 
 
 def train(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:

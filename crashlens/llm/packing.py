@@ -8,9 +8,9 @@ bins finds the first bin that fits in logarithmic time.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm.bytehash import FOLD, TextSlice, bound_batches, text_slices
+from crashlens.llm.workers import keep
 from crashlens.session import checkpoint_root
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -40,6 +41,9 @@ class WordTokenizer:
     words are held, then the memory starts afresh.
     """
 
+    #: Words handed to the tokenizer at once; its results take far more room than the ids kept of them.
+    BLOCK = 4096
+
     def __init__(self, path: str, memory: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
@@ -53,14 +57,16 @@ class WordTokenizer:
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Tokenises words and adds them to the memory, which stays sorted by hash."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), np.int32, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
+        count, ids = np.empty(len(words), np.int32), []
+        for at in range(0, len(words), self.BLOCK):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words[at : at + self.BLOCK], add_special_tokens=False)]
+            count[at : at + len(found)] = [len(own) for own in found]
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
         first = len(self.ids) + np.cumsum(count) - count
         place = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, place, hashes)
         self.first, self.count = np.insert(self.first, place, first), np.insert(self.count, place, count)
-        self.ids = np.concatenate([self.ids, ids])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def units(self, texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of the parts to look up (words, and the marks at their ends), and the parts before each text."""
@@ -96,10 +102,10 @@ class WordTokenizer:
         return self.ids[index], np.append(0, ends_at)[before]
 
 
-@lru_cache(maxsize=1)
 def worker_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of this worker process; its memory serves all tasks."""
-    return WordTokenizer(path)
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    return keep(f"tokenizer {path}", lambda: WordTokenizer(path))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, length: int) -> DataFrame:

@@ -155,6 +155,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if model.languages else F.lit(False)
     names = F.array(*[F.lit(x) for x in model.languages or [UNKNOWN]])
+    code = code.asNondeterministic()  # a filter on the result must not code every text again
     coded = docs.withColumns({"lang_pred": code("text") if model.languages else F.lit(None).cast("struct<language:int,score:double,bits:double>"), "score": known})
     return coded.withColumns(
         {

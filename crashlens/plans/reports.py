@@ -193,8 +193,10 @@ def repeat_report_links(reports: DataFrame) -> DataFrame:
     earliest received report (ties to the smaller report_id). The keeper per
     group is a grouped ``min`` of a struct, combined map-side, then joined back
     on the group key: no window over a possibly large group, and each group
-    contributes one keeper row to the join.
+    contributes one keeper row to the join. Narratives, the widest column, are
+    compared by digest, so no shuffle carries their text.
     """
+    reports = reports.withColumn("narrative", F.sha2("narrative", 256))
     present = F.col(SAME_CRASH_KEYS[0]).isNotNull()
     for k in SAME_CRASH_KEYS[1:]:
         present = present & F.col(k).isNotNull()

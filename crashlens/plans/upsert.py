@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crashlens.plans.riders import RIDER_COLUMNS, type_riders
 from crashlens.session import checkpoint_root
-from crashlens.sources.sinks import BUCKET, merge_into
+from crashlens.sources.sinks import merge_into, read_merged
 from crashlens.sources.tables import require_columns
 
 PREPARED_COLUMNS = [
@@ -47,5 +47,5 @@ def upsert_prepared_riders(
 
 
 def read_prepared(spark: SparkSession, target: str) -> DataFrame:
-    """The merged prepared table without its partition column."""
-    return spark.read.parquet(target).drop(BUCKET).select(*PREPARED_COLUMNS)
+    """The merged prepared table."""
+    return read_merged(spark, target).select(*PREPARED_COLUMNS)

@@ -9,7 +9,7 @@ restarted at any point:
   once. Repeated report numbers are dropped across batches by streaming
   deduplication on ``report_id``. There is no watermark: a report arriving
   years after its crash year is kept, so the deduplication state holds one
-  key per report (use the RocksDB state store for very large inputs).
+  key per report, held on local disk by the RocksDB state store.
 - ``running_yearly_trend`` and ``running_road_severity`` deduplicate the same
   way and keep a grouped aggregate in the state store; after each batch the
   whole (small) result table is rewritten, which is idempotent if a batch is
@@ -22,6 +22,8 @@ deployment passes another trigger.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -31,7 +33,10 @@ from crashlens.plans.domains import RAW_SCHEMAS, REPORT_REQUIRED, RIDER_CATEGORI
 from crashlens.plans.reports import REPORT_COLUMNS, type_reports
 from crashlens.plans.riders import RIDER_COLUMNS, type_riders
 from crashlens.session import job_folder
-from crashlens.sources.tables import require_columns, table_path
+from crashlens.sources.tables import read_table, table_path
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -40,13 +45,18 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(jvm_path).isDirectory())
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, required: Iterable[str], max_files: int | None = None
+) -> DataFrame:
     """A streaming read of ``<data_dir>/<name>.parquet`` with the table's declared raw schema.
 
     A table folder is streamed file by file as files land in it; a single
-    file is streamed from its parent folder through a file-name filter.
+    file is streamed from its parent folder through a file-name filter. The
+    columns that the landed files have are checked first: under a declared
+    schema, a missing one would only read as null.
     """
     path = table_path(data_dir, name)
+    read_table(spark, data_dir, name, required)
     reader: DataStreamReader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -55,7 +65,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
-def _run(writer, trigger: dict | None) -> None:
+def _run(spark: SparkSession, writer, trigger: dict | None) -> None:
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
 
@@ -68,8 +79,7 @@ def ingest_reports(
     trigger: dict | None = None,
 ) -> str:
     """Stream raw collision reports into a typed table, each report number once."""
-    raw = stream_table(spark, data_dir, "crash_reports")
-    require_columns(raw, REPORT_REQUIRED, "crash_reports")
+    raw = stream_table(spark, data_dir, "crash_reports", REPORT_REQUIRED)
     typed = type_reports(raw).dropDuplicates(["report_id"]).select(*REPORT_COLUMNS)
     writer = (
         typed.writeStream.format("parquet")
@@ -77,7 +87,7 @@ def ingest_reports(
         .option("path", target)
         .option("checkpointLocation", checkpoint)
     )
-    _run(writer, trigger)
+    _run(spark, writer, trigger)
     return target
 
 
@@ -96,8 +106,7 @@ def running_yearly_trend(
     trigger: dict | None = None,
 ) -> str:
     """Keep the motorcycle yearly crashes, deaths and death rate current as reports arrive."""
-    raw = stream_table(spark, data_dir, "crash_reports")
-    require_columns(raw, REPORT_REQUIRED, "crash_reports")
+    raw = stream_table(spark, data_dir, "crash_reports", REPORT_REQUIRED)
     typed = type_reports(raw).dropDuplicates(["report_id"])
     trend = (
         typed.where(F.col("is_motorcycle") & F.col("year").isNotNull())
@@ -110,7 +119,7 @@ def running_yearly_trend(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_overwrite_each_batch(target))
     )
-    _run(writer, trigger)
+    _run(spark, writer, trigger)
     return target
 
 
@@ -122,8 +131,7 @@ def running_road_severity(
     trigger: dict | None = None,
 ) -> str:
     """Keep the severe-accident rate per road type current as rider records arrive."""
-    raw = stream_table(spark, data_dir, "rider_crashes")
-    require_columns(raw, RIDER_COLUMNS, "rider_crashes")
+    raw = stream_table(spark, data_dir, "rider_crashes", RIDER_COLUMNS)
     riders = type_riders(raw.select(*RIDER_COLUMNS)).dropDuplicates(["record_id"])
     road = in_domain(F.col("Road_Type"), RIDER_CATEGORIES["Road_Type"])
     rates = (
@@ -140,7 +148,7 @@ def running_road_severity(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_overwrite_each_batch(target))
     )
-    _run(writer, trigger)
+    _run(spark, writer, trigger)
     return target
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from crashlens.plans import fatal, refresh, reports, riders
 from crashlens.plans.audits import quarantine_rider_rows
 from crashlens.plans.upsert import upsert_prepared_riders
-from crashlens.session import job_folder
+from crashlens.session import checkpoint_root, job_folder
 from crashlens.sources.csv import csv_scan
-from crashlens.sources.sinks import write_table
+from crashlens.sources.sinks import merge_into, read_merged, write_table
 from crashlens.sources.tables import MissingColumnsError
 from tests.conftest import data_root
 
@@ -96,6 +96,29 @@ def test_upsert_is_idempotent_and_keyed(spark, scratch):
     assert again.exceptAll(expected.select(*again.columns)).count() == 0
 
 
+def test_stopped_merge_and_other_bucket_count_keep_one_row_per_key(spark, scratch):
+    checkpoint_root(spark)
+    target = os.path.join(scratch, "merged")
+    assert merge_into(spark, target, spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string"), "k", 4) == target
+    later = spark.createDataFrame([(2, "new"), (3, "d"), (None, "e")], "k int, v string")
+    broken = later.withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("stopped"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        merge_into(spark, target, broken, "k", 4)
+    # A manifest without its success mark, as a merge leaves it that stops while publishing.
+    os.makedirs(os.path.join(target, "manifest-1"))
+    assert {tuple(r) for r in read_merged(spark, target).collect()} == {(1, "a"), (2, "b"), (None, "c")}
+    for _ in range(2):
+        merge_into(spark, target, later, "k", 7)
+        assert sorted(map(tuple, read_merged(spark, target).collect()), key=str) == [(1, "a"), (2, "new"), (3, "d"), (None, "e")]
+
+
+def test_merge_of_an_empty_batch_gives_an_empty_table(spark, scratch):
+    checkpoint_root(spark)
+    target = os.path.join(scratch, "merged_empty")
+    merge_into(spark, target, spark.createDataFrame([], "k int, v string"), "k")
+    assert read_merged(spark, target).columns == ["k", "v"] and read_merged(spark, target).isEmpty()
+
+
 def test_study_refresh_writes_one_copy_of_each_result(spark):
     base = data_root() + "/sf0.001"
     small = refresh.severity_model.ForestSettings(trees=10, depth=5)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashlens.plans import reports, riders
+from crashlens.sources.tables import MissingColumnsError
 from crashlens.streaming import jobs
 from tests.conftest import data_root
 from tests.frames import compare, spark_rows
@@ -42,3 +44,24 @@ def test_running_road_rates_count_each_record_once(spark, scratch):
     distinct = riders.prepared_riders(spark, base).dropDuplicates(["record_id"])
     total = distinct.where(F.col("Road_Type").isin("City Road", "Highway", "Village Road")).count()
     assert got.agg(F.sum("rows")).first()[0] == total
+
+
+def test_streams_stop_before_output_when_a_column_is_missing(spark, scratch):
+    raw = spark.read.parquet(f"{data_root()}/odd/crash_reports.parquet")
+    raw.drop("accident_intensity").write.parquet(os.path.join(scratch, "landed", "crash_reports.parquet"))
+    target = os.path.join(scratch, "no_output")
+    with pytest.raises(MissingColumnsError):
+        jobs.ingest_reports(spark, os.path.join(scratch, "landed"), target, os.path.join(scratch, "no_output_ckpt"))
+    assert not os.path.exists(target)
+
+
+def test_second_delivery_with_repeats_adds_only_new_reports(spark, scratch):
+    raw = spark.read.parquet(f"{data_root()}/odd/crash_reports.parquet")
+    folder, path = os.path.join(scratch, "deliveries"), os.path.join(scratch, "deliveries", "crash_reports.parquet")
+    target, ckpt = os.path.join(scratch, "delivered"), os.path.join(scratch, "delivered_ckpt")
+    raw.where(F.pmod(F.xxhash64("report_id"), F.lit(2)) == 0).write.parquet(path)
+    jobs.ingest_reports(spark, folder, target, ckpt)
+    raw.write.mode("append").parquet(path)
+    jobs.ingest_reports(spark, folder, target, ckpt)
+    got = spark.read.parquet(target)
+    assert got.count() == got.select("report_id").distinct().count() == raw.select("report_id").distinct().count()

@@ -1,16 +1,15 @@
 """Cramér's V between categorical factors.
 
-For many factor pairs the rows are first aggregated to one count per distinct
-combination of factor levels (a bounded table: the product of the domain
-sizes, in practice far smaller). Pair cells are then read off that compact
-table, so a scan of the raw rows happens once whatever the number of pairs.
+Every row adds one to a cell of each factor pair. Cells are counted inside each
+task before the shuffle, so only the counts of level pairs are exchanged and the
+raw rows are scanned once, whatever the number of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -33,9 +32,7 @@ def cramers_v_pairs(
     names = [n for n, _ in factors]
     if pairs is None:
         pairs = [(a, b) for a in sorted(names) for b in sorted(names) if a < b]
-    combos = df.select(*[c.cast("string").alias(n) for n, c in factors]).groupBy(*names).agg(
-        F.count(F.lit(1)).alias("w")
-    )
+    levels = df.select(*[c.cast("string").alias(n) for n, c in factors])
     cells = F.array(
         *[
             F.struct(
@@ -48,17 +45,15 @@ def cramers_v_pairs(
         ]
     )
     pair_cells = (
-        combos.select(F.explode(cells).alias("_c"), "w")
-        .select("_c.*", "w")
+        levels.select(F.explode(cells).alias("_c"))
+        .select("_c.*")
         .where(F.col("la").isNotNull() & F.col("lb").isNotNull())
         .groupBy("factor_a", "factor_b", "la", "lb")
-        .agg(F.sum("w").alias("o"))
+        .agg(F.count(F.lit(1)).alias("o"))
     )
     keys = ["factor_a", "factor_b"]
-    row_tot = pair_cells.groupBy(*keys, "la").agg(F.sum("o").alias("rt"))
-    col_tot = pair_cells.groupBy(*keys, "lb").agg(F.sum("o").alias("ct"))
-    joined = pair_cells.join(row_tot, keys + ["la"]).join(col_tot, keys + ["lb"])
-    per_pair = joined.groupBy(*keys).agg(
+    totals = {side: F.sum("o").over(Window.partitionBy(*keys, level)) for side, level in (("rt", "la"), ("ct", "lb"))}
+    per_pair = pair_cells.withColumns(totals).groupBy(*keys).agg(
         F.sum("o").alias("n"),
         F.sum(F.col("o").cast("double") ** 2 / (F.col("rt").cast("double") * F.col("ct"))).alias("_s"),
         F.count_distinct("la").alias("_r"),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -25,7 +26,7 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-# Copies regenerated by one task at most; a key with more is split into chunks of this many.
+# Copies regenerated from one row at most; every key's copies are cut into chunks of this many.
 COPIES_PER_TASK = 100_000
 
 
@@ -35,10 +36,9 @@ def number_copies(df: DataFrame, key: str, copy_col: str = "copy_index", chunk:
     Folds copies into one row and a count, grouping on the key alone (see
     ``one_per_key``; partial aggregation folds a hot key inside each task),
     then regenerates them with ``sequence``: no window over a possibly hot
-    key, and the numbering is the same on every run. A key with more than ``chunk`` copies is regenerated in chunks of
-    ``chunk`` copies, spread over tasks by a repartition of its (few) chunk
-    rows, so no single task emits a third of the table; keys with fewer copies
-    are regenerated where they were folded, with no extra shuffle.
+    key, and the numbering is the same on every run. The copies of a key are
+    regenerated in chunks of ``chunk``, dealt to tasks by key and chunk, so no
+    single task emits a third of the table.
     """
     others = [c for c in df.columns if c != key]
     folded = df.groupBy(key).agg(
@@ -46,31 +46,29 @@ def number_copies(df: DataFrame, key: str, copy_col: str = "copy_index", chunk:
     )
     cols = [F.col(f"`{c}`") for c in df.columns]
     copies = F.col("_copies")
-    few = folded.where(copies <= chunk).select(
-        *cols, F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias(copy_col)
-    )
     last_chunk = F.floor((copies - 1) / F.lit(chunk)).cast("int")
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    chunks = (
-        folded.where(copies > chunk)
-        .select("*", F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk"))
-        .repartition(partitions, F.col(f"`{key}`"), F.col("_chunk"))
+    chunks = folded.select("*", F.explode(F.sequence(F.lit(0), last_chunk)).alias("_chunk")).repartition(
+        partitions, F.col(f"`{key}`"), F.col("_chunk")
     )
     first_copy = F.col("_chunk") * chunk + 1
     last_copy = F.least(copies, (F.col("_chunk") + 1) * chunk)
-    many = chunks.select(*cols, F.explode(F.sequence(first_copy.cast("int"), last_copy.cast("int"))).alias(copy_col))
-    return few.unionByName(many)
+    return chunks.select(*cols, F.explode(F.sequence(first_copy.cast("int"), last_copy.cast("int"))).alias(copy_col))
 
 
 def delivery_audit(df: DataFrame, key: str, table: str) -> DataFrame:
     """One row: rows, distinct keys, distinct whole rows, extra copies and keys with copies.
 
-    Whole rows compare null-equal per column (``distinct`` semantics). Three
+    Whole rows compare null-equal per column (``distinct`` semantics). Their text
+    columns are compared by one digest, so long texts are not shuffled. Three
     chained aggregations, each with map-side combining: copies per whole row,
     then rows and distinct rows per key, then the totals.
     """
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    texts = [f.name for f in df.schema if isinstance(f.dataType, StringType) and f.name != key]
+    others = [F.col(f"`{c}`") for c in df.columns if c not in texts]
+    written = F.to_json(F.struct(*[F.col(f"`{c}`") for c in texts]), {"ignoreNullFields": "false"})
+    digest = [F.unhex(F.sha2(written, 256)).alias("_texts")] if texts else []
+    per_row = df.select(*others, *digest).groupBy(*others, *["_texts"] * len(digest)).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(key).agg(
         F.sum("_copies").alias("_n"), F.count(F.lit(1)).alias("_d")
     )

@@ -2,13 +2,15 @@
 
 The three raw tables are typed once and written as shared inputs; every
 analysis then reads those copies, and the two attribution results share one
-all-rows forest. Each result is written to ``<root>/results/<name>`` with
-overwrite, so a rerun after a stop leaves one complete copy of every result
-and nothing of an earlier run beside it.
+all-rows forest. Each run writes to a folder of its own and publishes its
+results together when all are written, so readers never see results of two runs
+side by side, and a stopped run leaves the published ones as they were. Folders
+of earlier runs stay for those who still read them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from multiprocessing.pool import ThreadPool
 
@@ -18,7 +20,7 @@ from crashlens.plans import fatal, reports, riders, severity_model
 from crashlens.plans.audits import dataset_overview
 from crashlens.plans.shared import release, share
 from crashlens.session import job_folder
-from crashlens.sources.sinks import write_table
+from crashlens.sources.sinks import publish_results, write_table
 
 # The published results, by name, in report order.
 STUDY_RESULTS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
@@ -73,26 +75,28 @@ def run_study(
     root: str,
     settings: severity_model.ForestSettings | None = None,
     parallelism: int = 4,
-) -> list[tuple[str, int]]:
-    """Write every study result under ``root``; returns ``(result, rows)`` per table.
+) -> list[tuple[str, int, str]]:
+    """Write every study result under ``root`` and publish them; returns ``(result, rows, path)`` per table.
 
     Up to ``parallelism`` analyses are submitted at once from driver threads;
     each is an independent set of Spark jobs over the shared inputs, so small
     analyses overlap instead of waiting for the forest fits.
     """
-    write_shared_inputs(spark, data_dir, root)
+    run = f"{root}/run-{uuid.uuid4().hex}"
+    write_shared_inputs(spark, data_dir, run)
 
-    def publish(item: tuple[str, Callable[..., DataFrame]]) -> tuple[str, int]:
+    def write(item: tuple[str, Callable[..., DataFrame]]) -> tuple[str, int, str]:
         name, job = item
         df = job(spark, data_dir, settings) if name in FOREST_RESULTS else job(spark, data_dir)
-        path = write_table(df, f"{root}/results/{name}")
-        return name, spark.read.parquet(path).count()
+        path = write_table(df, f"{run}/results/{name}")
+        return name, spark.read.parquet(path).count(), path
 
     try:
         with ThreadPool(max(1, parallelism)) as pool:
-            written = pool.map(publish, STUDY_RESULTS)
+            written = pool.map(write, STUDY_RESULTS)
     finally:
         release(data_dir)
+    publish_results(spark, root, written)
     return written
 
 
@@ -102,4 +106,4 @@ def severity_report_refresh(
     """Run the whole study from the raw tables; one row per published result with its row count."""
     root = job_folder(spark, "severity_report", data_dir)
     written = run_study(spark, data_dir, root, settings)
-    return spark.createDataFrame(written, "result string, rows bigint")
+    return spark.createDataFrame([(name, rows) for name, rows, _ in written], "result string, rows bigint")

@@ -1,7 +1,7 @@
 """Reading raw tables and writing result tables."""
 
 from crashlens.sources.csv import csv_scan
-from crashlens.sources.sinks import write_results, write_table
+from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_table, require_columns
 
-__all__ = ["csv_scan", "read_table", "require_columns", "write_results", "write_table"]
+__all__ = ["csv_scan", "read_table", "require_columns", "write_table"]

@@ -13,7 +13,7 @@ from crashlens.plans.audits import quarantine_rider_rows
 from crashlens.plans.upsert import upsert_prepared_riders
 from crashlens.session import checkpoint_root, job_folder
 from crashlens.sources.csv import csv_scan
-from crashlens.sources.sinks import merge_into, read_merged, write_table
+from crashlens.sources.sinks import merge_into, published_results, read_merged, write_table
 from crashlens.sources.tables import MissingColumnsError
 from tests.conftest import data_root
 
@@ -128,5 +128,22 @@ def test_study_refresh_writes_one_copy_of_each_result(spark):
     assert out["fatal_driver_factors"] == 3 and out["model_evaluation"] == 1 and out["cross_validated_f1"] == 5
     again = {r["result"]: r["rows"] for r in refresh.severity_report_refresh(spark, base, small).collect()}
     assert again == out
-    root = job_folder(spark, "severity_report", base)
-    assert spark.read.parquet(root + "/results/dataset_overview").count() == out["dataset_overview"]
+    published = published_results(spark, job_folder(spark, "severity_report", base)).collect()
+    assert {r.result: r.rows for r in published} == out
+    assert all(spark.read.parquet(r.path).count() == r.rows for r in published[:3])
+
+
+def test_stopped_refresh_leaves_the_published_results(spark, scratch, monkeypatch):
+    base, root = data_root() + "/sf0.001", os.path.join(scratch, "study")
+
+    def stopped(spark, data_dir):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "STUDY_RESULTS", [("fatal_months", fatal.fatal_months)])
+    refresh.run_study(spark, base, root)
+    before = published_results(spark, root).collect()
+    monkeypatch.setattr(refresh, "STUDY_RESULTS", [("fatal_months", fatal.fatal_median_age), ("other", stopped)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh.run_study(spark, base, root)
+    assert published_results(spark, root).collect() == before
+    assert spark.read.parquet(before[0].path).count() == before[0].rows

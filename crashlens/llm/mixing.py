@@ -65,7 +65,8 @@ def mix_plan(keyed: DataFrame, weigh=cyclic_weights, most_repeats: int = 3) -> D
     keyed = keyed.select("source", "size", "order_key")
     ranges = F.greatest(F.lit(1), F.ceil(F.count("*") / RANGE_ROWS))
     n_ranges = keyed.agg(ranges.alias("n")).first()["n"]
-    place = F.floor(F.shiftrightunsigned("order_key", 32) * F.lit(n_ranges) / F.lit(1 << 32)).alias("place")
+    # Ranges are numbered in the order of the signed keys, as the cut compares them.
+    place = F.floor((F.shiftright("order_key", 32) + F.lit(1 << 31)) * F.lit(n_ranges) / F.lit(1 << 32)).alias("place")
     sums = keyed.groupBy("source", place).agg(F.sum("size").alias("size"))
     sources = sums.groupBy("source").agg(F.sum("size").alias("source_size"))
     budget = F.round("target").cast("long")

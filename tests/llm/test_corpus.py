@@ -81,6 +81,16 @@ def test_mix_meets_targets_and_cuts_texts(docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_mix_meets_targets_over_several_key_ranges(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_ROWS", 20)
+    rows = [(i, "word " * (i % 7 + 1), f"source {i % 5}") for i in range(400)]
+    keyed = mixing.with_keys(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    taken = mixing.taken_words(keyed, mixing.mix_plan(keyed)).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    found = taken.collect()
+    assert len(found) == 5
+    assert all(abs(row.taken - row.target) <= 1 for row in found)
+
+
 def test_packing_keeps_every_id(docs, nothing):
     from tokenizers import Tokenizer
 

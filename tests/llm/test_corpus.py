@@ -48,6 +48,18 @@ def test_near_duplicates_join_copies_and_leave_others(docs, nothing):
     assert near_duplicates.near_duplicate_classes(nothing).count() == 0
 
 
+def unlike(name, n):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+def test_near_duplicates_in_a_large_bucket_are_all_found(spark):
+    # Made-up pages: a common template with long own parts, and a few with short ones that are alike.
+    template = unlike("t", 200)
+    rows = [(i, f"{template} {unlike(f'p{i}x', 90 if i % 60 else 8)}") for i in range(600)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i if i % 60 else 0 for i in range(600)}
+
+
 def test_repeated_passages_match_brute_force(spark, nothing):
     rng = np.random.default_rng(3)
     text = lambda n: "".join(rng.choice(list("abcdé "), n))

@@ -60,6 +60,12 @@ def test_near_duplicates_in_a_large_bucket_are_all_found(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i if i % 60 else 0 for i in range(600)}
 
 
+def test_unlike_documents_stay_whatever_their_ids(spark):
+    rows = [(None, unlike("a", 20)), (None, unlike("b", 20)), (None, unlike("b", 20)), (7, unlike("c", 20)), (7, unlike("d", 20)), (None, unlike("d", 20))]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, rows[0][1]), (0, rows[1][1]), (7, rows[3][1]), (7, rows[4][1])]
+
+
 def test_repeated_passages_match_brute_force(spark, nothing):
     rng = np.random.default_rng(3)
     text = lambda n: "".join(rng.choice(list("abcdé "), n))

@@ -60,6 +60,14 @@ def test_near_duplicates_in_a_large_bucket_are_all_found(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i if i % 60 else 0 for i in range(600)}
 
 
+def test_near_duplicates_that_repeat_a_line(spark):
+    line = unlike("line", 10)
+    rows = [(k, f"{unlike(f'a{k // 2}x', 100)} {' '.join([line] * (50 if k % 2 else 1))}") for k in range(40)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    classes = {r.doc_id: r.class_id for r in found}
+    assert all(classes[k] == classes[k + 1] for k in range(0, 40, 2))
+
+
 def test_unlike_documents_stay_whatever_their_ids(spark):
     rows = [(None, unlike("a", 20)), (None, unlike("b", 20)), (None, unlike("b", 20)), (7, unlike("c", 20)), (7, unlike("d", 20)), (None, unlike("d", 20))]
     kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

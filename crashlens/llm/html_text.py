@@ -19,46 +19,53 @@ from pyspark.sql import types as T
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^>])*?)>""", re.S)
 
-#: Elements without content, elements whose content is not markup, and elements that never hold article text.
+#: Elements without content, elements whose content is not markup, and elements that seldom hold article text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style noscript template textarea title iframe xmp".split())
-NEVER = frozenset("head nav footer aside form button select option menu dialog svg canvas object audio video map datalist".split()) | RAW
+SELDOM = frozenset("head nav footer aside form button select option menu dialog svg canvas object audio video map datalist".split()) | RAW
 #: Elements that stand inside a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 #: Elements that end an open one of the second group when they begin.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Whole names in an element's class, id or role that mark it as no part of the article.
 ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|masthead|"
+    r"(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side-bar|footer|masthead|"
     r"site-header|page-header|topbar|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|"
-    r"comments?|commentlist|disqus|replies|respond|search|widget|toolbar|pagination|pager|complementary|contentinfo)(?:$|[\s_-])",
+    r"comments?|commentlist|disqus|replies|respond|search|widget|toolbar|pagination|pager|complementary|contentinfo)",
     re.I,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+)))?""")
+UNSHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "skip", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "parts", "aside", "skip", "plain", "chars", "link_chars", "tags", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Element | None, skip: bool) -> None:
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: Element | None, aside: bool) -> None:
+        self.tag, self.parent, self.aside, self.skip = tag, parent, aside, False
         self.parts: list[str | Element] = []
-        self.chars = self.link_chars = self.tags = self.link_tags = 0
+        self.plain = self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
 
 
 def is_aside(tag: str, attributes: str, around: Element) -> bool:
-    """Whether an element can't belong to the article: by its kind, its names, or as a header outside of one."""
-    if tag in NEVER or attributes and HIDDEN.search(attributes):
+    """Whether an element looks like no part of the article: by its kind, its names, as hidden, or as a header outside of one."""
+    if tag in SELDOM:
         return True
+    if attributes:
+        values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+        if values.get("hidden", "false").lower() != "false" or values.get("aria-hidden", "").lower() == "true" or UNSHOWN.search(values.get("style", "")):
+            return True
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+        if tag not in ("html", "body", "article", "main") and any(map(ASIDE.fullmatch, names)):
+            return True
     if tag == "header":
         while around and around.tag not in ("article", "main"):
             around = around.parent
         return around is None
-    return tag not in ("html", "body", "article", "main") and any(ASIDE.search("".join(m)) for m in MARKS.findall(attributes))
+    return False
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
@@ -86,7 +93,7 @@ def parse(page: str) -> tuple[Element, list[Element]]:
                 if up.tag in closing:
                     here = up.parent
                 up = up.parent
-        element = Element(tag, here, here.skip or is_aside(tag, match[3], here))
+        element = Element(tag, here, is_aside(tag, match[3], here))
         here.parts.append(element)
         elements.append(element)
         if tag in RAW:
@@ -98,6 +105,32 @@ def parse(page: str) -> tuple[Element, list[Element]]:
     return root, elements
 
 
+def skip_asides(elements: list[Element]) -> None:
+    """Skips what looks like no part of the article, unless it holds most of the page's text outside links.
+
+    Beside an article or main element that nothing marks as aside, even a longer text is skipped.
+    """
+    for e in reversed(elements):
+        e.chars = sum(len("".join(p.split())) for p in e.parts if isinstance(p, str))
+        e.plain = 0 if e.tag == "a" else e.plain + e.chars
+        if e.parent:
+            e.parent.plain += e.plain
+    for e in elements[1:]:
+        e.skip = e.parent.skip or e.aside
+    articles = {e for e in elements if e.tag in ("article", "main") and e.plain and not e.skip}
+
+    def may_hold_article(e: Element) -> bool:
+        around, up = set(), e.parent
+        while up:
+            around.add(up)
+            up = up.parent
+        return articles <= around
+
+    for e in elements[1:]:
+        large = 2 * e.plain > elements[0].plain and e.tag not in RAW
+        e.skip = e.parent.skip or e.aside and not (large and may_hold_article(e))
+
+
 def blocks(top: Element) -> list[str]:
     """Text of each block below an element, white space joined, in page order."""
     found, line = [], []
@@ -121,11 +154,10 @@ def blocks(top: Element) -> list[str]:
 
 
 def weigh(elements: list[Element]) -> None:
-    """Sets every element's composite density, from the leaves up."""
+    """Sets every element's composite density, from the leaves up; expects its own characters in chars."""
     for e in reversed(elements):
         if e.skip:
             continue
-        e.chars += sum(len("".join(p.split())) for p in e.parts if isinstance(p, str))
         if e.tag == "a":
             e.link_chars, e.link_tags = e.chars, e.link_tags + 1
         if e.parent:
@@ -146,6 +178,7 @@ def weigh(elements: list[Element]) -> None:
 def main_text(page: str) -> str:
     """The article of a page: its blocks joined by line feeds, or an empty string."""
     root, elements = parse(page)
+    skip_asides(elements)
     weigh(elements)
     total = lambda e: sum(p.density for p in e.parts if isinstance(p, Element))
     usable = [e for e in elements if e.chars and not e.skip and e.tag not in INLINE]

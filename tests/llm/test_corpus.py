@@ -176,3 +176,24 @@ def test_fingerprints_and_pages(spark, docs):
     page = '<html><head><title>t</title></head><body><nav><a href="/">home</a></nav><article><h1>Head</h1><p>One  &amp; two<p>Three <b>four</b></article><div class="comments"><p>me too</p></div></body>'
     found = spark.createDataFrame([(page,), (None,), ("",)], "html string").select(html_text.extract_text("html").alias("t")).collect()
     assert [r.t for r in found] == ["Head\nOne & two\nThree four", "", ""]
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ['div style="overflow:hidden"', 'div class="overflow-hidden"', 'div class="content has-sidebar"', 'div class="post no-comments"', "form", 'div class="related"'],
+)
+def test_a_wrapper_never_hides_the_article(wrapper):
+    article = "A sentence of the article. " * 20
+    page = f'<body><nav><a href="/">home</a></nav><{wrapper}><p>{article}</p></{wrapper.split()[0]}><div hidden>not shown</div><div class="box ads">buy</div></body>'
+    assert html_text.main_text(page) == article.strip()
+
+
+def test_a_small_wrapper_is_judged_by_whole_names():
+    long, short = "A sentence of the article. " * 20, "One more sentence. " * 8
+    page = f'<body><article><div><p>{long}</p></div><div class="no-comments overflow-hidden"><p>{short}</p></div><div class="comments"><p>{short}</p></div></article></body>'
+    assert html_text.main_text(page) == f"{long.strip()}\n{short.strip()}"
+
+
+def test_a_long_footer_is_no_part_of_a_short_article():
+    page = f"<body><article><h1>Head</h1><p>Short.</p></article><footer>{'Imprint and terms. ' * 20}</footer></body>"
+    assert html_text.main_text(page) == "Head\nShort."

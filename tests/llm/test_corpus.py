@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from crashlens.llm import chat_format, fingerprints, html_text, language, mixing, near_duplicates, packing, personal_data, quality, repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, `key` string"
@@ -141,6 +142,12 @@ def test_language_of_odd_texts(spark, docs, nothing):
     assert {r.lang_pred for r in language.predict(docs, language.train(nothing)).collect()} == {"und"}
 
 
+def test_documents_without_any_label_stay(spark, docs):
+    kept = keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (2, None), (3, None), (3, None), (6, None)]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é mail a@b.co, from 10.0.0.1 not 300.1.1.1, pay 4111 1111 1111 1111 or GB82 WEST 1234 5698 7654 32, call +1 (555) 010-9999 now"

@@ -1,12 +1,11 @@
-"""Removing passages that occur more than once, by prefix doubling over sampled suffixes.
-
-Suffixes are ranked by longer and longer prefixes, and one whose prefix is unique
-drops out. To rank few of them, neighbouring starts are handled together: of the
-seeds that lie in its first bytes, a string's smallest by hash is its anchor, and
-starts with a common anchor form a block. Equal strings have equal anchors, so
-only blocks with equal seeds can hold equal strings. A block that occurs twice as a
-whole is repeated; one that only shares its seed is cut into smaller blocks with
-longer seeds, until the seed is the whole string.
+"""Removing passages that occur more than once, by hashes of blocks around sampled anchors.
+
+Neighbouring starts are handled together: of the seeds that lie in its first
+bytes, a string's smallest by hash is its anchor, and starts with a common anchor
+form a block. Equal strings have equal anchors, so only blocks with equal seeds can
+hold equal strings. A block that occurs twice as a whole is repeated; one that only
+shares its seed is cut into smaller blocks with longer seeds, until the seed is the
+whole string.
 """
 
 from __future__ import annotations

@@ -3,16 +3,17 @@
 Each language has a tree of byte contexts up to three bytes deep. A byte is
 coded in the longest context that has seen it; every shorter step pays that
 context's escape probability. The statistics are frozen after training, so the
-code length of every (context, byte) is fixed and kept in one table, and the
-code length of a text is the sum of its bytes' entries. The language that codes
-the text in the fewest bits wins.
+code length of every (context, byte) is fixed. Those seen in training are kept in
+sorted tables, one for each length of context, and the code length of a text is
+the sum of its bytes' entries. The language that codes the text in the fewest
+bits wins. All byte values stay distinct, so languages in rare scripts do too.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -20,25 +21,59 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.bytehash import FOLD, bound_batches, text_slices
+from crashlens.llm.bytehash import FOLD, TextSlice, bound_batches, text_slices
 from crashlens.llm.workers import keep
 
 UNKNOWN = "und"
 ORDER = 3
-#: Symbols of the trees: the most frequent bytes of the training texts; the last symbol stands for all others.
-SYMBOLS = 48
 
 
-def with_context(symbols: np.ndarray, offsets: np.ndarray, blank: int) -> list[np.ndarray]:
-    """Each symbol's ORDER predecessors, farthest first, then itself; before a text lie blanks."""
-    starts = offsets[:-1][offsets[:-1] < len(symbols)]
-    columns = [symbols]
-    for _ in range(ORDER):
-        previous = np.empty_like(symbols)
-        previous[1:] = columns[0][:-1]
-        previous[starts] = blank
-        columns.insert(0, previous)
-    return columns
+def byte_strings(texts: TextSlice) -> np.ndarray:
+    """Each byte after its ORDER predecessors, as one number; upper-case letters count as lower-case, before a text lie spaces."""
+    column = FOLD[texts.data].astype(np.uint32)
+    starts = texts.offsets[:-1][texts.offsets[:-1] < len(column)]
+    strings = column.copy()
+    for shift in range(8, 8 * ORDER + 1, 8):
+        previous = np.empty_like(column)
+        previous[1:] = column[:-1]
+        previous[starts] = ord(" ")
+        column = previous
+        strings |= column << np.uint32(shift)
+    return strings
+
+
+@dataclass(frozen=True)
+class CodeTable:
+    """Bits of the byte strings of one length seen in training, in every language, and of the escapes from their contexts."""
+
+    strings: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+    shorter: CodeTable | None
+
+    def look_up(self, strings: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each string after the others, one column per language."""
+        at = np.minimum(np.searchsorted(self.strings, strings), len(self.strings) - 1)
+        found = self.bits[at]
+        new = np.flatnonzero(self.strings[at] != strings)
+        if len(new):
+            found[new] = self.escape(strings[new])
+        return found
+
+    def escape(self, strings: np.ndarray) -> np.ndarray:
+        """Bits of each string's last byte where its context has not seen it."""
+        context = strings >> np.uint32(8)
+        at = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
+        paid = np.where((self.contexts[at] == context)[:, None], self.escapes[at], np.float32(0))
+        if self.shorter is None:
+            return paid + np.float32(8)
+        return paid + self.shorter.look_up(strings & np.uint32((1 << 8 * self.shorter_bytes) - 1))
+
+    @cached_property
+    def shorter_bytes(self) -> int:
+        """Bytes of the strings in the next shorter table."""
+        return 1 if self.shorter.shorter is None else self.shorter.shorter_bytes + 1
 
 
 @dataclass(frozen=True)
@@ -50,40 +85,27 @@ class LanguageModel:
     grams: np.ndarray
     counts: np.ndarray
 
-    @cached_property
-    def symbol_of(self) -> np.ndarray:
-        """The symbol of each byte."""
-        seen = np.bincount(self.grams & 255, self.counts, 256)
-        frequent = np.argsort(-seen, kind="stable")[: SYMBOLS - 1]
-        symbols = np.full(256, SYMBOLS - 1, np.int32)
-        symbols[frequent] = np.arange(len(frequent))
-        return symbols[FOLD]
-
-    def code_lengths(self) -> np.ndarray:
-        """Bits of every (context, symbol) in every language, one row per context and symbol."""
-        cells = SYMBOLS ** (ORDER + 1)
-        index = np.zeros(len(self.grams), np.int64)
-        for shift in range(8 * ORDER, -1, -8):
-            index = index * SYMBOLS + self.symbol_of[(self.grams >> shift) & 255]
-        table = np.empty((cells, len(self.languages)), np.float32)
-        for k in range(len(self.languages)):
-            own = self.language == k
-            full = np.bincount(index[own], self.counts[own], cells).astype(np.float32)
-            chance = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-            for order in range(ORDER + 1):
-                seen = full.reshape(-1, SYMBOLS**order, SYMBOLS).sum(0)
-                total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-                weight = np.maximum(total + kinds, 1).astype(np.float32)
-                escape = np.where(total > 0, kinds / weight, 1).astype(np.float32)
-                shorter = np.tile(chance, (len(seen) // len(chance), 1))
-                chance = np.where(seen > 0, seen / weight, escape * shorter)
-            table[:, k] = -np.log2(chance.ravel())
+    def code_table(self) -> CodeTable:
+        """The table of the longest strings; it leads to the shorter ones."""
+        table, n = None, len(self.languages)
+        # Where all training texts are empty, a string that never occurred keeps the tables from being empty.
+        grams, language, counts = (self.grams, self.language, self.counts) if len(self.grams) else np.zeros((3, 1), np.int64)
+        for order in range(ORDER + 1):
+            strings, at = np.unique((grams & ((1 << 8 * (order + 1)) - 1)).astype(np.uint32), return_inverse=True)
+            seen = np.bincount(at * n + language, counts, len(strings) * n).reshape(-1, n)
+            contexts, first, of = np.unique(strings >> np.uint32(8), return_index=True, return_inverse=True)
+            total, kinds = np.add.reduceat(seen, first), np.add.reduceat((seen > 0).astype(float), first)
+            # A context that a language has not seen costs it nothing to leave.
+            escapes = np.log2(np.where(total > 0, (total + kinds) / np.maximum(kinds, 1), 1)).astype(np.float32)
+            table = CodeTable(strings, np.zeros((0, n), np.float32), contexts, escapes, table)
+            bits = np.where(seen > 0, np.log2(np.maximum(total + kinds, 1))[of] - np.log2(np.maximum(seen, 1)), table.escape(strings))
+            table = replace(table, bits=bits.astype(np.float32))
         return table
 
 
-def worker_tables(identity: str, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols and code lengths of a model, built once in each worker process."""
-    return keep(f"language {identity}", lambda: (model.symbol_of, model.code_lengths()))
+def worker_table(identity: str, model: LanguageModel) -> CodeTable:
+    """The code table of a model, built once in each worker process."""
+    return keep(f"language {identity}", model.code_table)
 
 
 def train(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
@@ -106,10 +128,7 @@ def train(labelled: DataFrame, docs_per_language: int = 3000) -> LanguageModel:
         for batch in batches:
             names = np.array(batch.column(1).to_pylist())
             for texts in text_slices(batch.column(0)):
-                columns = with_context(FOLD[texts.data].astype(np.int64), texts.offsets, ord(" "))
-                keys = columns[0]
-                for column in columns[1:]:
-                    keys = keys << 8 | column
+                keys = byte_strings(texts).astype(np.int64)
                 of_byte = np.repeat(names[texts.first : texts.first + len(texts)], np.diff(texts.offsets))
                 for name in np.unique(of_byte):
                     found, counts = np.unique(keys[of_byte == name], return_counts=True)
@@ -136,17 +155,13 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("language int, score double, bits double")
     def code(texts_in: pa.Array) -> pa.Array:
-        symbol_of, bits = worker_tables(identity, model)
+        table = worker_table(identity, model)
         best, share = np.zeros(len(texts_in), np.int32), np.zeros(len(texts_in))
         rate = np.full(len(texts_in), np.nan)
         for texts in text_slices(texts_in):
             filled = np.flatnonzero(np.diff(texts.offsets))
             if len(filled):
-                columns = with_context(symbol_of[texts.data], texts.offsets, symbol_of[ord(" ")])
-                index = columns[0]
-                for column in columns[1:]:
-                    index = index * SYMBOLS + column
-                total = np.add.reduceat(bits[index], texts.offsets[filled], axis=0, dtype=np.float64)
+                total = np.add.reduceat(table.look_up(byte_strings(texts)), texts.offsets[filled], axis=0, dtype=np.float64)
                 per_byte = total / np.diff(texts.offsets)[filled, None]
                 rows = texts.first + filled
                 best[rows], rate[rows] = per_byte.argmin(1), per_byte.min(1)

@@ -142,6 +142,15 @@ def test_language_of_odd_texts(spark, docs, nothing):
     assert {r.lang_pred for r in language.predict(docs, language.train(nothing)).collect()} == {"und"}
 
 
+def test_small_languages_in_other_scripts_stay_apart(spark):
+    # Made-up texts: many of printable ASCII characters only, and one each in Greek and Russian.
+    common = "".join(map(chr, range(32, 127))) * 20
+    labelled = [(common, "en"), ("η γάτα και ο σκύλος και το πουλί", "el"), ("кошка и собака и птица", "ru")]
+    model = language.train(spark.createDataFrame(labelled, "text string, lang string"))
+    asked = spark.createDataFrame([("собака и кошка",), ("ο σκύλος και η γάτα",)], "text string")
+    assert [r.lang_pred for r in language.predict(asked, model).collect()] == ["ru", "el"]
+
+
 def test_documents_without_any_label_stay(spark, docs):
     kept = keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
     assert kept.columns == docs.columns

@@ -26,8 +26,9 @@ def cramers_v_pairs(
     ``chi2 = n (sum O^2 / (R C) - 1)`` (empty cells add nothing) and
     ``v = sqrt(chi2 / (n (min(r, c) - 1)))`` over the occurring levels; negative
     rounding gives 0 and fewer than two levels on a side gives null.
-    Returns ``factor_a, factor_b, n, chi2, v``; by default every pair with
-    ``factor_a < factor_b`` by name.
+    Returns ``factor_a, factor_b, n, chi2, v``, one row per pair; by default every
+    pair with ``factor_a < factor_b`` by name. A pair without common rows has n and
+    chi2 0 and v null.
     """
     names = [n for n, _ in factors]
     if pairs is None:
@@ -62,4 +63,6 @@ def cramers_v_pairs(
     chi2 = F.col("n").cast("double") * (F.col("_s") - 1.0)
     k = F.least(F.col("_r"), F.col("_k"))
     v = F.when(k >= 2, F.sqrt(F.greatest(chi2 / (F.col("n") * (k - 1)), F.lit(0.0))))
-    return per_pair.select(*keys, F.col("n").cast("bigint").alias("n"), chi2.alias("chi2"), v.alias("v"))
+    figures = per_pair.select(*keys, F.col("n").cast("bigint").alias("n"), chi2.alias("chi2"), v.alias("v"))
+    asked = df.sparkSession.createDataFrame(list(pairs), "factor_a string, factor_b string")
+    return asked.join(figures, keys, "left").fillna(0, ["n", "chi2"])

@@ -2,15 +2,15 @@
 
 The three raw tables are typed once and written as shared inputs; every
 analysis then reads those copies, and the two attribution results share one
-all-rows forest. Each run writes to a folder of its own and publishes its
+all-rows forest. Each run writes beside the published results and publishes its
 results together when all are written, so readers never see results of two runs
-side by side, and a stopped run leaves the published ones as they were. Folders
-of earlier runs stay for those who still read them.
+side by side, and a stopped run leaves the published ones as they were. Runs take
+turns between two folders. Once a run is published, the results of the one before
+it are emptied, so one complete copy of each result is left.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from multiprocessing.pool import ThreadPool
 
@@ -20,7 +20,7 @@ from crashlens.plans import fatal, reports, riders, severity_model
 from crashlens.plans.audits import dataset_overview
 from crashlens.plans.shared import release, share
 from crashlens.session import job_folder
-from crashlens.sources.sinks import publish_results, write_table
+from crashlens.sources.sinks import has_results, publish_results, published_results, retire_table, write_table
 
 # The published results, by name, in report order.
 STUDY_RESULTS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
@@ -54,6 +54,10 @@ STUDY_RESULTS: list[tuple[str, Callable[[SparkSession, str], DataFrame]]] = [
 ]
 
 
+# The folders that runs write to in turn.
+SLOTS = ("results-a", "results-b")
+
+
 def write_shared_inputs(spark: SparkSession, data_dir: str, root: str) -> None:
     """Type each raw table once and register the written copies for this run."""
     inputs = {
@@ -80,15 +84,19 @@ def run_study(
 
     Up to ``parallelism`` analyses are submitted at once from driver threads;
     each is an independent set of Spark jobs over the shared inputs, so small
-    analyses overlap instead of waiting for the forest fits.
+    analyses overlap instead of waiting for the forest fits. A run that stops after
+    publishing but before it has emptied the earlier results leaves that to the next
+    run, which overwrites them.
     """
-    run = f"{root}/run-{uuid.uuid4().hex}"
-    write_shared_inputs(spark, data_dir, run)
+    published = {row["result"]: row["path"] for row in published_results(spark, root).collect()} if has_results(spark, root) else {}
+    current, free = SLOTS if f"{root}/{SLOTS[0]}/" in next(iter(published.values()), "") else SLOTS[::-1]
+    run = f"{root}/{free}"
+    write_shared_inputs(spark, data_dir, root)
 
     def write(item: tuple[str, Callable[..., DataFrame]]) -> tuple[str, int, str]:
         name, job = item
         df = job(spark, data_dir, settings) if name in FOREST_RESULTS else job(spark, data_dir)
-        path = write_table(df, f"{run}/results/{name}")
+        path = write_table(df, f"{run}/{name}")
         return name, spark.read.parquet(path).count(), path
 
     try:
@@ -97,6 +105,8 @@ def run_study(
     finally:
         release(data_dir)
     publish_results(spark, root, written)
+    for name in published:
+        retire_table(spark, f"{root}/{current}/{name}")
     return written
 
 

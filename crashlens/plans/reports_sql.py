@@ -94,7 +94,7 @@ SOURCE_YEAR_COVERAGE_SQL = with_sql(REPORTS_CTE) + (
     + " AS death_share FROM reports WHERE year IS NOT NULL GROUP BY 1, 2"
 )
 
-_LINKS_CTE = (
+LINKS_CTE = (
     "d AS (SELECT DISTINCT ON (report_id) * FROM reports ORDER BY report_id), "
     "k AS (SELECT * FROM d WHERE district IS NOT NULL AND year IS NOT NULL AND vehicle_info IS NOT NULL "
     "AND intensity IS NOT NULL AND narrative IS NOT NULL), "
@@ -105,10 +105,10 @@ _LINKS_CTE = (
     "WHERE n > 1 AND report_id <> kept_report_id)"
 )
 
-CROSS_SOURCE_DUPLICATES_SQL = with_sql(REPORTS_CTE, _LINKS_CTE) + "SELECT * FROM links"
+CROSS_SOURCE_DUPLICATES_SQL = with_sql(REPORTS_CTE, LINKS_CTE) + "SELECT * FROM links"
 
 DEDUPLICATED_YEARLY_TREND_SQL = with_sql(
-    REPORTS_CTE, _LINKS_CTE, "kept AS (SELECT * FROM d WHERE report_id NOT IN (SELECT report_id FROM links))"
+    REPORTS_CTE, LINKS_CTE, "kept AS (SELECT * FROM d WHERE report_id NOT IN (SELECT report_id FROM links))"
 ) + _trend("year", source="kept", where="is_motorcycle AND year IS NOT NULL")
 
 NARRATIVE_CIRCUMSTANCE_RATES_SQL = with_sql(

@@ -131,6 +131,9 @@ def test_study_refresh_writes_one_copy_of_each_result(spark):
     published = published_results(spark, job_folder(spark, "severity_report", base)).collect()
     assert {r.result: r.rows for r in published} == out
     assert all(spark.read.parquet(r.path).count() == r.rows for r in published[:3])
+    root = job_folder(spark, "severity_report", base)
+    copies = {slot: spark.read.parquet(f"{root}/{slot}/road_risk_ranking").count() for slot in refresh.SLOTS}
+    assert sorted(copies.values()) == [0, out["road_risk_ranking"]]
 
 
 def test_stopped_refresh_leaves_the_published_results(spark, scratch, monkeypatch):

@@ -101,6 +101,12 @@ def test_cramers_v_extremes(spark):
         assert math.isclose(r["v"], v, abs_tol=1e-12) and r["n"] == 20
 
 
+def test_cramers_v_has_a_row_for_a_pair_without_common_rows(spark):
+    df = spark.createDataFrame([("x", None, "p"), (None, "y", "p")], "a string, b string, c string")
+    out = cramers_v_pairs(df, [(n, F.col(n)) for n in "abc"]).orderBy("factor_a", "factor_b").collect()
+    assert [tuple(r) for r in out] == [("a", "b", 0, 0.0, None), ("a", "c", 1, 0.0, None), ("b", "c", 1, 0.0, None)]
+
+
 def test_confusion_and_metrics(spark):
     rows = [(1, 1), (1, 0), (0, 0), (0, 0), (0, 0), (0, 1)]
     df = spark.createDataFrame(rows, "label int, prediction int")

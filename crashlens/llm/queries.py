@@ -7,14 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.llm import html_text, language, mixing, near_duplicates, packing, personal_data, quality, repeated_passages
+from crashlens.llm import (
+    centroid_clusters,
+    html_text,
+    language,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    refill_packing,
+    repeated_passages,
+    token_alignment,
+)
 from crashlens.llm.bytehash import bound_batches
 from crashlens.sources import read_table
 
 
-def default_tokenizer() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +80,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = language.train(docs.where("not held_out"))
     return language.predict(docs.drop("lang"), model).select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.align_documents(docs, default_tokenizer("byte_bpe_50k.json"), default_tokenizer("piece_bpe_32k.model"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of its centroid."""
+    placed = centroid_clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    return placed.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def refilled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed whole into as few sequences as possible of at most 4096 token ids."""
+    return refill_packing.pack_whole_documents(read_table(spark, data_dir, "documents"), default_tokenizer())

@@ -60,8 +60,11 @@ class Incidence:
         length = np.diff(other.starts)[self.columns]
         before = np.cumsum(length) - length
         at = np.arange(int(length.sum())) + np.repeat(other.starts[self.columns] - before, length)
-        entries, values = np.unique(np.repeat(rows, length) * other.width + other.columns[at], return_counts=True)
-        return entries // other.width, entries % other.width, values
+        entries = np.repeat(rows, length) * other.width + other.columns[at]
+        if (entries[1:] < entries[:-1]).any():
+            entries.sort()
+        first = np.flatnonzero(np.append(True, entries[1:] != entries[:-1])[: len(entries)])
+        return entries[first] // other.width, entries[first] % other.width, np.diff(np.append(first, len(entries)))
 
     def times_sums(self, other: Incidence) -> np.ndarray:
         """The row sums of the product, without its entries."""
@@ -119,6 +122,7 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
         self.length_a, self.length_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        self.names = list(map(str, range(max(len(self.bytes_a), len(self.bytes_b)))))
         self.memory = memory
         self.forget()
 
@@ -128,13 +132,18 @@ class Aligner:
         self.groups: list[bytes] = []
         self.first, self.pairs = np.zeros(1, np.int64), np.zeros(0, np.int64)
 
+    @staticmethod
+    def keep_bytes(tokens: list[bytes], ids: list[list[int]], texts: Sequence[bytes]) -> np.ndarray:
+        """Whether the tokens of each text are a space and its bytes."""
+        joined = [b"".join([tokens[i] for i in own]) for own in ids]
+        return np.array([own[1:] == text and own[:1] == b" " for own, text in zip(joined, texts, strict=True)], bool)
+
     def align(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray, np.ndarray]:
         """Of each segment: whether both tokenizers keep its bytes, its figures, its groups as text, its number of links, and all links."""
         written = [t.decode("utf-8", "replace") for t in texts]
         ids_a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in written], add_special_tokens=False)]
         ids_b = self.b.encode(written, num_threads=1)
-        get_a, get_b = self.bytes_a.__getitem__, self.bytes_b.__getitem__
-        sound = np.array([b"".join(map(get_a, x)) == b" " + t == b"".join(map(get_b, y)) for x, y, t in zip(ids_a, ids_b, texts, strict=True)], bool)
+        sound = self.keep_bytes(self.bytes_a, ids_a, texts) & self.keep_bytes(self.bytes_b, ids_b, texts)
         kept = np.flatnonzero(sound)
         figures, n_links = np.zeros((len(texts), len(FIGURES)), np.int64), np.zeros(len(texts), np.int64)
         groups = [b""] * len(texts)
@@ -156,10 +165,12 @@ class Aligner:
         figures[kept] = np.column_stack([count(owner), count(of(ends_b)), count(of(shared)), count(owner[left]), count(owner, group_links)])
         n_links[kept] = figures[kept, 3]
 
-        name_a, name_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        name_a, name_b = ([self.names[i] for i in ids.tolist()] for ids in (a, b))
         last_a, last_b = (np.searchsorted(ends, shared, "right").tolist() for ends in (ends_a, ends_b))
         cuts = zip([0, *last_a], last_a, [0, *last_b], last_b)
-        parts = [",".join(name_a[i:j]) + "|" + ",".join(name_b[k:m]) for i, j, k, m in cuts]
+        parts = [
+            f"{name_a[i]}|{name_b[k]}" if j == i + 1 and m == k + 1 else ",".join(name_a[i:j]) + "|" + ",".join(name_b[k:m]) for i, j, k, m in cuts
+        ]
         last = np.searchsorted(shared, segment_ends, "right").tolist()
         for i, start, end in zip(kept.tolist(), [0, *last], last):
             groups[i] = ";".join(parts[start:end]).encode()
@@ -204,29 +215,65 @@ def worker_aligner(path_a: str, path_b: str) -> Aligner:
     return keep(f"aligner {path_a} {path_b}", lambda: Aligner(path_a, path_b))
 
 
-def linked_pairs(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
-    """In how many rows of ``docs`` each pair of ids is linked: id_a, id_b, docs and best.
+def list_of(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    """The values of each of ``n`` owners as a list; owners ascend."""
+    ends = np.searchsorted(owner, np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
 
-    ``best`` marks the pairs whose number is the highest of their id_a, ties included.
+def text_links(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+    """Every row of (doc_id, text) with a number of its own, its figures, its groups' digest and its links.
+
+    ``pairs`` holds each linked pair of ids once, as id_a * 2**32 + id_b, and ``times`` how often it is linked.
     """
+    names = ["row", "doc_id", *FIGURES, "groups_sha256", "pairs", "times"]
+    types = {"groups_sha256": "string", "pairs": "array<long>", "times": "array<long>"}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(path_a, path_b)
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
-                owner, number, _ = aligner.look_up(texts)
-                once = np.unique(owner * len(aligner.groups) + number)
-                pairs, segment = aligner.links(once % max(1, len(aligner.groups)))
-                distinct, which = np.unique(pairs, return_inverse=True)
-                held = np.unique((once // max(1, len(aligner.groups)))[segment] * max(1, len(distinct)) + which)
-                in_docs = np.bincount(held % max(1, len(distinct)), minlength=len(distinct))
-                yield pa.record_batch([pa.array(distinct >> 32), pa.array(distinct & 0xFFFFFFFF), pa.array(in_docs)], ["id_a", "id_b", "docs"])
-
-    partial = docs.select("text").mapInArrow(count, "id_a long, id_b long, docs long")
-    pairs = settled(partial.groupBy("id_a", "id_b").agg(F.sum("docs").alias("docs")))
-    highest = pairs.groupBy("id_a").agg(F.max("docs").alias("highest"))
+            for texts in text_slices(batch.column(1)):
+                n = len(texts)
+                owner, number, sound = aligner.look_up(texts)
+                figures = np.zeros((n, len(FIGURES)), np.int64)
+                np.add.at(figures, owner, aligner.figures[number])
+                known = max(1, len(aligner.groups))
+                segment, repeats = np.unique(owner * known + number, return_counts=True)
+                links, of = aligner.links(segment % known)
+                distinct, which = np.unique(links, return_inverse=True)
+                cell = (segment // known)[of] * max(1, len(distinct)) + which
+                held, where = np.unique(cell, return_inverse=True)
+                times = np.bincount(where, repeats[of], minlength=len(held)).astype(np.int64)
+                text, pairs = held // max(1, len(distinct)), distinct[held % max(1, len(distinct))]
+                own_groups = [aligner.groups[i] for i in number.tolist()]
+                cuts = np.searchsorted(owner, np.arange(n + 1)).tolist()
+                digests = [hashlib.sha256(b";".join(own_groups[i:j])).hexdigest() if ok else "" for i, j, ok in zip(cuts, cuts[1:], sound.tolist())]
+                figures = [pa.array(column) for column in np.ascontiguousarray(figures.T)]
+                own = [pa.array(np.arange(row, row + n)), batch.column(0).slice(texts.first, n)]
+                yield pa.record_batch([*own, *figures, pa.array(digests, pa.string()), list_of(pairs, text, n), list_of(times, text, n)], names)
+                row += n
+
+    return docs.select("doc_id", "text").mapInArrow(link, ", ".join(f"{name} {types.get(name, 'long')}" for name in names))
+
+
+def count_pairs(linked: DataFrame) -> DataFrame:
+    """In how many texts each pair of ids is linked: pair, docs and best.
+
+    ``best`` marks the pairs whose number is the highest of their A id, ties included.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs, docs = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            yield pa.record_batch([pa.array(pairs), pa.array(docs)], ["pair", "docs"])
+
+    partial = linked.select("pairs").mapInArrow(count, "pair long, docs long")
+    pairs = settled(partial.groupBy("pair").agg(F.sum("docs").alias("docs")))
+    id_a = F.shiftright("pair", 32)
+    highest = pairs.groupBy(id_a.alias("id_a")).agg(F.max("docs").alias("highest"))
     # One row per token of a vocabulary.
-    return pairs.join(F.broadcast(highest), "id_a").select("id_a", "id_b", "docs", (F.col("docs") == F.col("highest")).alias("best"))
+    return pairs.withColumn("id_a", id_a).join(F.broadcast(highest), "id_a").select("pair", "docs", (F.col("docs") == F.col("highest")).alias("best"))
 
 
 def most_frequent(pairs: DataFrame, most: int) -> DataFrame:
@@ -259,57 +306,33 @@ def align_documents(docs: DataFrame, path_a: str, path_b: str, frequent_pairs: i
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    pairs = settled(linked_pairs(docs, path_a, path_b))
-    known = most_frequent(pairs, frequent_pairs).select(((F.col("id_a") * (1 << 32)) + F.col("id_b")).alias("pair"), "docs", "best").orderBy("pair").toArrow()
+    linked = settled(text_links(docs, path_a, path_b))
+    counts = settled(count_pairs(linked))
+    known = most_frequent(counts, frequent_pairs).orderBy("pair").toArrow()
     # At most frequent_pairs rows.
     shared = spark.sparkContext.broadcast([known.column(name).to_numpy() for name in ("pair", "docs", "best")])
+    kept = ["row", "doc_id", *FIGURES, "groups_sha256"]
 
-    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = worker_aligner(path_a, path_b)
+    def add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, in_docs, best = shared.value
-        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for texts in text_slices(batch.column(1)):
-                owner, number, sound = aligner.look_up(texts)
-                distinct, which = np.unique(number, return_inverse=True)
-                links, segment = aligner.links(distinct)
-                at = np.minimum(np.searchsorted(frequent, links), max(0, len(frequent) - 1))
-                held = frequent[at] == links if len(frequent) else np.zeros(len(links), bool)
-                per_segment = [np.bincount(segment[held], values[at[held]], minlength=len(distinct)) for values in (best, in_docs)]
-                total = np.column_stack([aligner.figures[distinct], *per_segment]).astype(np.int64)[which]
-                sums = np.zeros((len(texts), total.shape[1]), np.int64)
-                np.add.at(sums, owner, total)
-                # The rare links of each text, as often as they occur.
-                count = np.bincount(segment[~held], minlength=len(distinct))
-                first = np.cumsum(count) - count
-                rare_count = count[which]
-                rare_at = np.arange(int(rare_count.sum())) + np.repeat(first[which] - (np.cumsum(rare_count) - rare_count), rare_count)
-                rare = links[~held][rare_at]
-                rare_ends = np.append(0, np.cumsum(np.bincount(owner, rare_count, minlength=len(texts)))).astype(np.int32)
-                own_groups = [aligner.groups[i] for i in number.tolist()]
-                cuts = np.searchsorted(owner, np.arange(len(texts) + 1)).tolist()
-                digests = [hashlib.sha256(b";".join(own_groups[i:j])).hexdigest() if ok else "" for i, j, ok in zip(cuts, cuts[1:], sound.tolist())]
-                columns = [
-                    pa.array(np.arange(row, row + len(texts))),
-                    batch.column(0).slice(texts.first, len(texts)),
-                    *[pa.array(sums[:, i].copy()) for i in range(sums.shape[1])],
-                    pa.array(digests, pa.string()),
-                    pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(rare)),
-                ]
-                row += len(texts)
-                yield pa.record_batch(columns, names)
-
-    names = ["row", "doc_id", *FIGURES, "n_best", "count_sum", "groups_sha256", "rare"]
-    types = {"groups_sha256": "string", "rare": "array<long>"}
-    aligned = settled(docs.select("doc_id", "text").mapInArrow(figures, ", ".join(f"{name} {types.get(name, 'long')}" for name in names)))
+            n = batch.num_rows
+            pairs, times = (batch.column(name).flatten().to_numpy() for name in ("pairs", "times"))
+            owner = np.repeat(np.arange(n), batch.column("pairs").value_lengths().to_numpy())
+            at = np.minimum(np.searchsorted(frequent, pairs), max(0, len(frequent) - 1))
+            held = frequent[at] == pairs if len(frequent) else np.zeros(len(pairs), bool)
+            sums = [np.bincount(owner[held], times[held] * values[at[held]], minlength=n).astype(np.int64) for values in (best, in_docs)]
+            rare = [list_of(values[~held], owner[~held], n) for values in (pairs, times)]
+            yield pa.record_batch([*[batch.column(name) for name in kept], *map(pa.array, sums), *rare], [*kept, "n_best", "count_sum", "pairs", "times"])
+
+    schema = linked.select(*kept, F.lit(0).cast("long").alias("n_best"), F.lit(0).cast("long").alias("count_sum"), "pairs", "times").schema
+    counted = settled(linked.mapInArrow(add_counts, schema))
     result = ["doc_id", *FIGURES, "n_best", "count_sum", "groups_sha256"]
-
-    rare = aligned.select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("times"))
-    rare = rare.select("row", "times", F.shiftright("pair", 32).alias("id_a"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("id_b"))
-    more = rare.join(pairs, ["id_a", "id_b"]).groupBy("row").agg(
+    rare = counted.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("link")).select("row", "link.pairs", "link.times")
+    more = rare.join(counts, F.col("pairs") == F.col("pair")).groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("more_best"), F.sum(F.col("times") * F.col("docs")).alias("more_sum")
     )
-    joined = aligned.where("size(rare) > 0").join(more, "row").withColumns(
+    joined = counted.where("size(pairs) > 0").join(more, "row").withColumns(
         {"n_best": F.col("n_best") + F.col("more_best"), "count_sum": F.col("count_sum") + F.col("more_sum")}
     )
-    return aligned.where("size(rare) = 0").select(*result).union(joined.select(*result))
+    return counted.where("size(pairs) = 0").select(*result).union(joined.select(*result))

@@ -17,7 +17,14 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"<]*"|'[^'<]*'|[^>])*?)>""", re.S)
+#: A comment, a declaration, a tag, or a tag that the page ends in. Its parts exclude one another and never give back
+#: what they took, so a page is read in linear time; a "<" that begins none of these is text.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|"""
+    r"""<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|(?<==)"[^"]*+"(?=[\s/>])|(?<==)'[^']*+'(?=[\s/>])|["'])*+)>|"""
+    r"""</?[a-zA-Z][^<>]*+\Z""",
+    re.S,
+)
 
 #: Elements without content, elements whose content is not markup, and elements that seldom hold article text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -202,5 +209,8 @@ def main_text(page: str) -> str:
 
 @F.arrow_udf(T.StringType())
 def extract_text(pages: pa.Array) -> pa.Array:
-    """Main text of each whole page; an empty string for null, for an empty page and for one without an article."""
+    """Main text of each whole page; an empty string for null, for an empty page and for one without an article.
+
+    Pages may be cut off anywhere and have any length; a worker holds one batch of them at a time.
+    """
     return pa.array([main_text(page) if page else "" for page in pages.to_pylist()], pa.string())

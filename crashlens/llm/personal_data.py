@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOUND = "array<struct<start:bigint,rank:int,end:bigint,score:double>>"
-MATCHES = "array<struct<start:bigint,end:bigint,match:string>>"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -67,32 +66,82 @@ KINDS = (
 #: Spans below this score are dropped; only a word before it lifts a local phone number there.
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
+#: List entries that running sums take at once, and code points in a block of text.
+BLOCK, PAGE = 256, 1024
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combines each of a list of longs with all before it, as in running sums.
+
+    Works in blocks: adding to a list copies it, so one pass over a long list would
+    take the square of its length.
+    """
+
+    def pass_over(part: Column) -> Column:
+        def add(done: Column, value: Column) -> Column:
+            total = F.coalesce(combine(done["total"], value), value)
+            return F.struct(total.alias("total"), F.concat(done["all"], F.array(total)).alias("all"))
+
+        begin = F.struct(F.lit(None).cast("long").alias("total"), F.array().cast("array<long>").alias("all"))
+        return F.aggregate(part, begin, add, lambda done: done["all"])
+
+    def in_parts(values: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
+        parts = F.transform(numbers, lambda i: pass_over(F.slice(values, i * BLOCK + 1, BLOCK)))
+        return F.when(F.size(values) > 0, once(parts, joined)).otherwise(F.array().cast("array<long>"))
+
+    def joined(parts: Column) -> Column:
+        ends = pass_over(F.transform(parts, lambda part: F.element_at(part, -1)))
+        follow = lambda before, part, i: F.transform(part, lambda value: F.coalesce(combine(F.get(before, i - 1), value), value))
+        return once(ends, lambda before: F.flatten(F.transform(parts, lambda part, i: follow(before, part, i))))
+
+    return once(values, in_parts)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def text_blocks(text: Column) -> Column:
+    """The text in blocks of PAGE code points, so that a part of it is found without reading from its start."""
+    return F.when(F.length(text) <= PAGE, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PAGE}}}"), F.lit(0)))
+
+
+def part_of(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from start to end (exclusive) of a text in blocks."""
+    numbers = F.sequence(F.floor(start / PAGE).cast("int"), F.floor(F.greatest(start, end - 1) / PAGE).cast("int"))
+
+    def cut(i: Column) -> Column:
+        first = F.greatest(start - i * PAGE, F.lit(0))
+        return F.substr(F.coalesce(F.get(blocks, i), F.lit("")), (first + 1).cast("int"), F.greatest(end - i * PAGE - first, F.lit(0)).cast("int"))
+
+    return F.array_join(F.transform(numbers, cut), "")
 
 
 def matches(text: Column, pattern: str) -> Column:
     """Start, end (exclusive, in code points) and string of each leftmost non-overlapping match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(found, F.split(text, pattern, -1), lambda match, gap: F.struct(match.alias("match"), F.length(gap).cast("long").alias("gap")))
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        end = start + F.length(step["match"])
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), step["match"].alias("match")))
-        return F.when(step["match"].isNull(), done).otherwise(F.struct(end.alias("at"), F.concat(done["spans"], one).alias("spans")))
+    def placed(found: Column) -> Column:
+        # The text after the last match has no match beside it.
+        lengths = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda match, gap: (F.length(gap) + F.length(match)).cast("long"))
+        place = lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match"))
+        return F.zip_with(found, running(lengths, lambda total, length: total + length), place)
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(MATCHES).alias("spans"))
-    return F.aggregate(steps, begin, add, lambda done: done["spans"])
+    return once(found, placed)
 
 
 def spans_of(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind with their scores."""
 
-    def scored(m: Column) -> Column:
-        before = F.substr(text, F.greatest(F.lit(1), m["start"] - CONTEXT_CHARS + 1).cast("int"), F.least(F.lit(CONTEXT_CHARS), m["start"]).cast("int"))
+    def scored(blocks: Column, m: Column) -> Column:
+        before = part_of(blocks, F.greatest(F.lit(0), m["start"] - CONTEXT_CHARS), m["start"])
         score = F.lit(kind.score) + F.when(before.rlike(rf"(?i)\b(?:{kind.context})"), 0.3).otherwise(0.0)
         return F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), score.alias("score"))
 
-    found = F.transform(F.filter(matches(text, kind.pattern), lambda m: kind.confirm(m["match"])), scored)
+    confirmed = F.filter(matches(text, kind.pattern), lambda m: kind.confirm(m["match"]))
+    found = once(text_blocks(text), lambda blocks: F.transform(confirmed, lambda m: scored(blocks, m)))
     return F.when(text.rlike(kind.hint), F.filter(found, lambda s: s["score"] >= LEAST_SCORE)).otherwise(F.array().cast(FOUND))
 
 
@@ -100,7 +149,8 @@ def personal_data(text: Column, kinds: tuple[Kind, ...] = KINDS) -> Column:
     """All spans of personal data in a text, by start and then kind: start, rank (number of the kind), end, score.
 
     Offsets count code points and the end is exclusive. Null and empty texts have
-    none. Spans of one kind never overlap; spans of different kinds may.
+    none. Spans of one kind never overlap; spans of different kinds may. The work grows
+    with the length of a text and with the number of its spans, however long it is.
     """
     text = F.coalesce(text, F.lit(""))
     return F.array_sort(F.concat(*[spans_of(text, rank, kind) for rank, kind in enumerate(kinds)]))
@@ -122,14 +172,18 @@ def mask_personal_data(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> Data
     text = F.col("text")
     marks = F.array(*[F.lit(f"[{k.name.upper()}]") for k in kinds])
 
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substr(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        longer = F.concat(done["parts"], F.array(gap, marks[span["rank"]]))
-        parts = F.when(span["start"] < done["at"], done["parts"]).otherwise(longer)
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def masked_text(spans: Column, blocks: Column, reach: Column) -> Column:
+        """Each span that begins after the reach of those before it, behind the text between; then the rest."""
+        before = lambda i: F.coalesce(F.get(reach, i - 1), F.lit(0).cast("long"))
+        mark = lambda s, i: F.when(s["start"] >= before(i), F.concat(part_of(blocks, before(i), s["start"]), marks[s["rank"]])).otherwise("")
+        rest = part_of(blocks, F.element_at(reach, -1), F.length(text).cast("long"))
+        return F.array_join(F.concat(F.transform(spans, mark), F.array(rest)), "")
+
+    def with_spans(spans: Column) -> Column:
+        reach = running(F.transform(spans, lambda s: s["end"]), lambda far, end: F.when(far.isNotNull(), F.greatest(far, end)))
+        hidden = once(text_blocks(text), lambda blocks: once(reach, lambda reach: masked_text(spans, blocks, reach)))
+        return F.when(F.size(spans) > 0, hidden).otherwise(text)
 
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    join = lambda done: F.array_join(F.concat(done["parts"], F.array(F.substr(text, (done["at"] + 1).cast("int")))), "")
-    masked = F.transform(F.array(personal_data(text, kinds)), lambda spans: F.when(F.size(spans) > 0, F.aggregate(spans, begin, add, join)).otherwise(text))[0]
+    masked = once(personal_data(text, kinds), with_spans)
     changed = docs.withColumn("text", masked)
     return changed.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else changed

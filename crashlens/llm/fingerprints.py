@@ -38,8 +38,7 @@ def phrase_ends(data: bytes) -> list[int]:
     return ends
 
 
-@F.arrow_udf(T.StringType())
-def fingerprint(column: pa.Array) -> pa.Array:
+def fingerprints(column: pa.Array) -> pa.Array:
     """Fingerprint of each whole text; equal texts have equal ones. Null counts as the empty text, whose bins are all empty."""
     found = []
     for texts in text_slices(column):
@@ -63,11 +62,14 @@ def fingerprint(column: pa.Array) -> pa.Array:
     return pa.array(found, pa.string())
 
 
-@F.arrow_udf(T.DoubleType())
-def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+def likenesses(a: pa.Array, b: pa.Array) -> pa.Array:
     """Share (0 to 1) of bins in which two fingerprints agree, out of those that either fills; two empty ones are alike (1). Null with null input."""
     missing = np.array(a.is_null()) | np.array(b.is_null())
     one, other = (np.frombuffer(bytes.fromhex("".join(x or "0" * BINS * DIGITS for x in c.to_pylist())), ">u2").reshape(-1, BINS) for c in (a, b))
     used = ((one != EMPTY) | (other != EMPTY)).sum(1)
     same = ((one == other) & (one != EMPTY)).sum(1)
     return pa.array(np.where(used > 0, same / np.maximum(used, 1), 1.0), mask=missing)
+
+
+fingerprint = F.arrow_udf(fingerprints, T.StringType())
+likeness = F.arrow_udf(likenesses, T.DoubleType())

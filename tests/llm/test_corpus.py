@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -157,6 +158,13 @@ def test_documents_without_any_label_stay(spark, docs):
     assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, None), (2, None), (3, None), (3, None), (6, None)]
 
 
+def test_the_pipeline_keeps_columns_named_like_the_models_figures(spark, docs):
+    labelled = docs.withColumnsRenamed({"size": "score", "key": "lang_pred"}).withColumn("bits_per_byte", F.lit("own"))
+    kept = keep_known_languages(spark, labelled, "")
+    assert kept.columns == labelled.columns
+    assert {(r.doc_id, r.lang, r.score, r.lang_pred, r.bits_per_byte) for r in kept.where("doc_id = 1").collect()} == {(1, "en", "x", "y", "own")}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é mail a@b.co, from 10.0.0.1 not 300.1.1.1, pay 4111 1111 1111 1111 or GB82 WEST 1234 5698 7654 32, call +1 (555) 010-9999 now"
@@ -204,6 +212,20 @@ def test_a_wrapper_never_hides_the_article(wrapper):
     assert html_text.main_text(page) == article.strip()
 
 
+@pytest.mark.parametrize("rest", ["<a " + "b='c d' " * 1000, "<a x='>'" * 20_000, "</p", ""])
+def test_a_page_cut_inside_a_tag_ends_there(rest):
+    started = time.monotonic()
+    assert html_text.main_text(f"<body><p>Some text.</p>{rest}").startswith("Some text.")
+    assert time.monotonic() - started < 2
+
+
+def test_stray_marks_are_text():
+    started = time.monotonic()
+    text = "a < b <c " * 30_000 + "end"
+    assert html_text.main_text(f'<body><p title="a<b>c" id=x>{text}</p></body>') == text
+    assert time.monotonic() - started < 4
+
+
 def test_a_small_wrapper_is_judged_by_whole_names():
     long, short = "A sentence of the article. " * 20, "One more sentence. " * 8
     page = f'<body><article><div><p>{long}</p></div><div class="no-comments overflow-hidden"><p>{short}</p></div><div class="comments"><p>{short}</p></div></article></body>'

@@ -8,7 +8,20 @@ from __future__ import annotations
 
 import pytest
 
-from crashlens.plans import audits, audits_sql, crashes, crashes_sql, fatal, fatal_sql, reports, reports_sql, riders, riders_sql
+from crashlens.plans import (
+    audits,
+    audits_sql,
+    combinations,
+    combinations_sql,
+    crashes,
+    crashes_sql,
+    fatal,
+    fatal_sql,
+    reports,
+    reports_sql,
+    riders,
+    riders_sql,
+)
 from tests.conftest import data_root
 from tests.frames import compare, duckdb_rows, spark_rows
 
@@ -58,6 +71,7 @@ QUERIES = {
     "deduplicated_yearly_trend": (reports.deduplicated_yearly_trend, reports_sql.DEDUPLICATED_YEARLY_TREND_SQL),
     "narrative_circumstance_rates": (reports.narrative_circumstance_rates, reports_sql.NARRATIVE_CIRCUMSTANCE_RATES_SQL),
     "late_report_trend_revisions": (reports.late_report_trend_revisions, reports_sql.LATE_REPORT_TREND_REVISIONS_SQL),
+    "severe_risk_combinations": (combinations.severe_risk_combinations, combinations_sql.SEVERE_RISK_COMBINATIONS_SQL),
     "crash_register": (crashes.crash_register, crashes_sql.CRASH_REGISTER_SQL),
     "death_rate_decomposition": (crashes.death_rate_decomposition, crashes_sql.DEATH_RATE_DECOMPOSITION_SQL),
     "district_excess_deaths": (crashes.district_excess_deaths, crashes_sql.DISTRICT_EXCESS_DEATHS_SQL),
@@ -75,7 +89,7 @@ QUERIES = {
 
 def test_every_statement_module_constant_is_checked():
     checked = {sql for _, sql in QUERIES.values()}
-    for module in (riders_sql, fatal_sql, reports_sql, crashes_sql, audits_sql):
+    for module in (riders_sql, fatal_sql, reports_sql, crashes_sql, combinations_sql, audits_sql):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str):
                 assert value in checked, name

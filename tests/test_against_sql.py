@@ -21,6 +21,8 @@ from crashlens.plans import (
     reports_sql,
     riders,
     riders_sql,
+    stated_figures,
+    stated_figures_sql,
 )
 from tests.conftest import data_root
 from tests.frames import compare, duckdb_rows, spark_rows
@@ -83,13 +85,14 @@ QUERIES = {
     "quarantine_rider_rows": (audits.quarantine_rider_rows, audits_sql.QUARANTINE_RIDER_ROWS_SQL),
     "excess_speed_band_rates": (riders.excess_speed_band_rates, riders_sql.EXCESS_SPEED_BAND_RATES_SQL),
     "fatal_person_type_mix": (fatal.fatal_person_type_mix, fatal_sql.FATAL_PERSON_TYPE_MIX_SQL),
+    "stated_figures_check": (stated_figures.stated_figures_check, stated_figures_sql.STATED_FIGURES_CHECK_SQL),
     "source_intensity_mix": (reports.source_intensity_mix, reports_sql.SOURCE_INTENSITY_MIX_SQL),
 }
 
 
 def test_every_statement_module_constant_is_checked():
     checked = {sql for _, sql in QUERIES.values()}
-    for module in (riders_sql, fatal_sql, reports_sql, crashes_sql, combinations_sql, audits_sql):
+    for module in (riders_sql, fatal_sql, reports_sql, crashes_sql, combinations_sql, audits_sql, stated_figures_sql):
         for name, value in vars(module).items():
             if name.endswith("_SQL") and isinstance(value, str):
                 assert value in checked, name

@@ -8,22 +8,20 @@ Jensen-Shannon distance. Documents too short for a fair comparison pass it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.mixing import WORD
+from crashlens.llm.tables import settled
 from crashlens.session import checkpoint_root
 
 WINDOW_WORDS = 8
 #: Classes of characters; what is in none of them is a class of its own.
 CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", "[0-9]", r"[.,;:!?'\"()-]", r"[\x20\x09-\x0D]")
-#: The most common words of each language with a reference.
-COMMON_WORDS = {
-    "en": "the of and to in a is that it for with as",
-    "de": "der die und in den von zu das mit sich des auf",
-    "fr": "de la le et les des en un du une que est",
-    "es": "de la que el en y a los se del las un",
-}
+#: How many of a language's most common words are compared.
+COMMON_WORDS = 12
+#: Left out at both ends of a word when words are compared, so that signs alone are no words.
+PUNCTUATION = ".,;:!?'\"()[]{}<>|/=+_~#*$%&-"
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -51,19 +49,32 @@ def repeated_words(words: Column) -> Column:
     return F.when(n > 1, once(hashes, any_repeated)).otherwise(0)
 
 
-def counted(text: Column, lang: Column) -> Column:
-    """All counts of one text: the base metrics, character classes and common words of its language."""
+def plain(word: Column) -> Column:
+    """A word without the case and punctuation that its place in a sentence gives it."""
+    return F.lower(F.btrim(word, F.lit(PUNCTUATION)))
+
+
+def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
+    """The most common words of every language over all rows of (text, lang): of, listed (most common first)."""
+    words = docs.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    counts = words.groupBy("lang", plain(F.col("word")).alias("word")).count().where("word != ''")
+    # The filter on the rank lets every task pass on only its own most common words.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= most)
+    listed = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return top.groupBy(F.col("lang").alias("of")).agg(F.transform(listed, lambda x: x["word"]).alias("listed"))
+
+
+def counted(text: Column, common: Column) -> Column:
+    """All counts of one text: the base metrics, character classes and the given common words."""
     length = F.length(text)
     kept = lambda pattern: length - F.length(F.regexp_replace(text, pattern, ""))
     classes = F.array(*[kept(f"{c}+").cast("long") for c in CHARACTER_CLASSES])
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     dup_lines = once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
-    common = F.lit(None).cast("array<string>")
-    for name, words in COMMON_WORDS.items():
-        common = F.when(lang == name, F.array(*[F.lit(w) for w in words.split()])).otherwise(common)
 
     def of_words(words: Column) -> Column:
-        in_list = lambda listed: once(F.filter(words, lambda w: F.array_contains(listed, w)), lambda few: F.transform(listed, lambda w: F.size(F.filter(few, lambda x: x == w)).cast("long")))
+        in_list = lambda listed: once(F.filter(F.transform(words, plain), lambda w: F.array_contains(listed, w)), lambda few: F.transform(listed, lambda w: F.size(F.filter(few, lambda x: x == w)).cast("long")))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).cast("long").alias("n_repeat_words"),
@@ -103,12 +114,15 @@ def quality_verdicts(docs: DataFrame, most_class_distance: float = 0.27, most_wo
     distances to its language are within their limits.
 
     A null text counts as empty. Rows without a language are compared with one
-    another; languages without listed common words only by character classes. The
-    references are sums over all rows. An empty table gives no rows.
+    another. Each language's common words and the references are counted over all
+    rows. An empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
-    c = counted(F.coalesce("text", F.lit("")), F.col("lang"))
-    flat = docs.select("doc_id", "lang", c.alias("c")).select(
+    # A written table has a known size, so the planner spreads it to all tasks only if it is small.
+    common = settled(common_words(docs))
+    with_words = docs.join(common, F.col("lang").eqNullSafe(F.col("of")), "left")
+    c = counted(F.coalesce("text", F.lit("")), F.col("listed"))
+    flat = with_words.select("doc_id", "lang", c.alias("c")).select(
         "doc_id",
         "lang",
         F.col("c.words.n_words").alias("n_words"),
@@ -120,7 +134,7 @@ def quality_verdicts(docs: DataFrame, most_class_distance: float = 0.27, most_wo
         with_rest(F.col("c.words.common"), F.col("c.words.n_words")).alias("common"),
     )
     measured = flat.checkpoint()
-    widths = {"classes": len(CHARACTER_CLASSES) + 1, "common": max(len(w.split()) for w in COMMON_WORDS.values()) + 1}
+    widths = {"classes": len(CHARACTER_CLASSES) + 1, "common": COMMON_WORDS + 1}
     sums = [F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0)) for i in range(width)]).alias(f"all_{name}") for name, width in widths.items()]
     languages = measured.groupBy(F.col("lang").alias("of")).agg(*sums)
     compared = measured.join(languages, F.col("lang").eqNullSafe(F.col("of")))

@@ -244,6 +244,17 @@ def test_quality_counts_match_plain_loops(docs, nothing):
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_common_words_match_plain_counts(docs, nothing):
+    rows = [(t, lang) for t in TEXTS for lang in ("en", None)] + [("Zwei, zwei (zwei) drei! | | | |", "de")]
+    expected = {}
+    for text, lang in rows:
+        words = (w.strip(quality.PUNCTUATION).lower() for w in WORD.findall(text or ""))
+        expected.setdefault(lang, Counter()).update(w for w in words if w)
+    found = quality.common_words(docs.sparkSession.createDataFrame(rows, "text string, lang string"), 5).collect()
+    assert {r["of"]: r["listed"] for r in found} == {lang: sorted(own, key=lambda w: (-own[w], w.encode()))[:5] for lang, own in expected.items()}
+    assert quality.common_words(nothing.withColumn("lang", F.lit("en"))).count() == 0
+
+
 def test_no_conversations_give_no_rows(spark):
     empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert chat_format.format_conversations(empty).count() == 0

@@ -20,9 +20,6 @@ WINDOW_WORDS = 8
 CHARACTER_CLASSES = (r"\p{Ll}", r"\p{Lu}", "[0-9]", r"[.,;:!?'\"()-]", r"[\x20\x09-\x0D]")
 #: How many of a language's most common words are compared.
 COMMON_WORDS = 12
-#: Left out of words when they are compared, so that signs alone are no words.
-SIGNS = ".,;:!?'\"()[]{}<>|/=+_~#*$%&-"
-WHITE_SPACE = "\t\n\v\f\r"
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -50,17 +47,16 @@ def repeated_words(words: Column) -> Column:
     return F.when(n > 1, once(hashes, any_repeated)).otherwise(0)
 
 
-def plain(text: Column) -> Column:
-    """A text without case and signs, with single words apart by spaces."""
-    return F.translate(F.lower(text), WHITE_SPACE + SIGNS, " " * len(WHITE_SPACE))
-
-
 def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> DataFrame:
-    """The most common words of every language over all rows of (text, lang): of, listed (most common first)."""
-    words = docs.select("lang", F.explode(F.split(plain(F.col("text")), " ")).alias("word"))
-    counts = words.where("word != ''").groupBy("lang", "word").count()
+    """The most common words of every language over all rows of (text, lang): of, listed (most common first).
+
+    Words count as written. Those without a letter come after all others.
+    """
+    words = docs.select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    counts = words.groupBy("lang", "word").count()
+    with_letter = F.when(F.col("word").rlike(r"\p{L}"), F.col("count"))
     # The filter on the rank lets every task pass on only its own most common words.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(with_letter.desc_nulls_last(), F.desc("count"), "word"))
     top = counts.withColumn("rank", rank).where(F.col("rank") <= most)
     listed = F.sort_array(F.collect_list(F.struct("rank", "word")))
     return top.groupBy(F.col("lang").alias("of")).agg(F.transform(listed, lambda x: x["word"]).alias("listed"))
@@ -75,7 +71,7 @@ def counted(text: Column, common: Column) -> Column:
     dup_lines = once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
     def of_words(words: Column) -> Column:
-        in_list = lambda listed: once(F.transform(F.filter(words, lambda w: F.array_contains(listed, plain(w))), plain), lambda few: F.transform(listed, lambda w: F.size(F.filter(few, lambda x: x == w)).cast("long")))
+        in_list = lambda listed: once(F.filter(words, lambda w: F.array_contains(listed, w)), lambda few: F.transform(listed, lambda w: F.size(F.filter(few, lambda x: x == w)).cast("long")))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).cast("long").alias("n_repeat_words"),

@@ -248,10 +248,10 @@ def test_common_words_match_plain_counts(docs, nothing):
     rows = [(t, lang) for t in TEXTS for lang in ("en", None)] + [("Zwei, zwei (zwei) drei! | | | |", "de")]
     expected = {}
     for text, lang in rows:
-        words = ("".join(c for c in w.lower() if c not in quality.SIGNS) for w in WORD.findall(text or ""))
-        expected.setdefault(lang, Counter()).update(w for w in words if w)
+        expected.setdefault(lang, Counter()).update(WORD.findall(text or ""))
+    order = lambda own: sorted(own, key=lambda w: (not any(map(str.isalpha, w)), -own[w], w.encode()))
     found = quality.common_words(docs.sparkSession.createDataFrame(rows, "text string, lang string"), 5).collect()
-    assert {r["of"]: r["listed"] for r in found} == {lang: sorted(own, key=lambda w: (-own[w], w.encode()))[:5] for lang, own in expected.items()}
+    assert {r["of"]: r["listed"] for r in found} == {lang: order(own)[:5] for lang, own in expected.items()}
     assert quality.common_words(nothing.withColumn("lang", F.lit("en"))).count() == 0
 
 

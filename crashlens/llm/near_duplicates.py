@@ -11,9 +11,9 @@ together; candidates are then compared shingle by shingle, and links join texts
 into classes.
 
 Large groups of near copies are mostly edits of one text. Where many texts share a
-band, they are compared with the most central ones, which the others have most in
-common with. Texts that are alike but not like these share an edit, and with it a rare
-shingle, which brings them together in a second search.
+band, they are compared with the most central ones first, which the others have most
+in common with. That puts most of them into one class. Where several classes are left,
+all texts of different classes are compared, many at once.
 """
 
 from __future__ import annotations
@@ -39,8 +39,10 @@ SKETCH_MARGIN = 0.2
 SMALL_BUCKET = 16
 #: Texts of a larger bucket that all others are compared with: the most central one of each of so many random parts.
 HUBS = 4
-#: Cells in which shingles are counted to tell rare from common ones; a power of 2.
-CELLS = 1 << 20
+#: Large buckets are compared in parts of about so many shingles and at most so many texts.
+PART_SHINGLES, PART_TEXTS = 500_000, 1000
+#: Shingles compared at once.
+COLUMNS = 4096
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -145,43 +147,83 @@ def similarity(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> fl
     return max(plain, float((both_x / totals[which]).sum()))
 
 
+def shingle_parts(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The shingles and counts of each text."""
+    hashes, counts = column.field("hashes"), column.field("counts")
+    return [(hashes[i].values.to_numpy(), counts[i].values.to_numpy()) for i in range(len(column))]
+
+
 @F.arrow_udf(T.DoubleType())
 def exact_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
-    def parts(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        hashes, counts = column.field("hashes"), column.field("counts")
-        return [(hashes[i].values.to_numpy(), counts[i].values.to_numpy()) for i in range(len(column))]
-
-    return pa.array([similarity(*p, *q) for p, q in zip(parts(a), parts(b), strict=True)], pa.float64())
+    return pa.array([similarity(*p, *q) for p, q in zip(shingle_parts(a), shingle_parts(b), strict=True)], pa.float64())
 
 
-def rare_shingles(texts: DataFrame, threshold: float) -> DataFrame:
-    """Replaces the shingles of each text by its rarest ones, as rows of columns shingle and first.
+def alike_pairs(one: list[tuple[np.ndarray, np.ndarray]], other: list[tuple[np.ndarray, np.ndarray]], threshold: float) -> np.ndarray:
+    """Places (i, j) of the texts of ``one`` and ``other`` that may be ``threshold`` alike; no alike ones are left out.
 
-    All shingles have one order, rare ones first. In two texts that are ``threshold``
-    alike, the shingles that the other lacks make up at most 1 - threshold of either,
-    and at most (1 - threshold) / (1 + threshold) of one of them, by number or by
-    occurrences. So the first shingle that they share is among the ``first`` ones of
-    one text, and among those returned for the other.
+    Texts are pairs of shingles and counts. Of two texts, a and b are the parts of their
+    occurrences whose shingle the other has too. Their probability Jaccard similarity is
+    at most ab / (a + b - ab), which is the plain one where no shingle repeats.
     """
-    cells = texts.select(F.explode("shingles.hashes").alias("hash")).groupBy(F.col("hash").bitwiseAND(CELLS - 1).alias("cell")).count().toArrow()
-    level = np.zeros(CELLS, np.uint8)
-    level[cells.column("cell").to_numpy()] = 8 * np.log2(cells.column("count").to_numpy())
-
-    @F.arrow_udf(T.StructType().add("hashes", T.ArrayType(T.LongType())).add("first", T.IntegerType()))
-    def first_ones(column: pa.Array) -> pa.Array:
-        hashes, counts, found, first = column.field("hashes"), column.field("counts"), [], []
-        for i in range(len(column)):
-            own, n = hashes[i].values.to_numpy(), counts[i].values.to_numpy()
-            order = np.lexsort((own, level[own & (CELLS - 1)]))
-            # The margin keeps rounding from leaving out a shingle.
-            reach = lambda share: max(int(np.searchsorted(np.cumsum(w), share * w.sum() + 1e-6, "right")) for w in (np.ones(len(own)), n[order])) + 1
-            found.append(own[order[: reach(1 - threshold)]])
-            first.append(reach((1 - threshold) / (1 + threshold)))
-        return pa.StructArray.from_arrays([pa.array(found, pa.list_(pa.int64())), pa.array(first, pa.int32())], ["hashes", "first"])
-
-    marked = texts.withColumn("rare", first_ones("shingles")).drop("shingles")
-    rows = marked.select("*", F.posexplode("rare.hashes").alias("place", "shingle"))
-    return rows.withColumn("first", F.col("place") < F.col("rare.first")).drop("rare", "place")
+    sides, rows = (one, other), [np.repeat(np.arange(len(side)), [len(h) for h, _ in side]) for side in (one, other)]
+    hashes = [np.concatenate([h for h, _ in side]) for side in sides]
+    shares = [np.concatenate([n / max(1, n.sum()) for _, n in side]).astype(np.float32) for side in sides]
+    known = np.intersect1d(*hashes)
+    places = [np.searchsorted(known, h) for h in hashes]
+    used = [np.isin(h, known) for h in hashes]
+    both, a, b = (np.zeros((len(one), len(other)), np.float32) for _ in range(3))
+    for first in range(0, len(known), COLUMNS):
+        marks = []
+        for side, row, place, share, use in zip(sides, rows, places, shares, used, strict=True):
+            here = use & (place >= first) & (place < first + COLUMNS)
+            held, weight = np.zeros((2, len(side), min(COLUMNS, len(known) - first)), np.float32)
+            held[row[here], place[here] - first], weight[row[here], place[here] - first] = 1, share[here]
+            marks.append((held, weight))
+        (x, p), (y, q) = marks
+        both, a, b = both + x @ y.T, a + p @ y.T, b + x @ q.T
+    sizes = [np.array([len(h) for h, _ in side], np.float32) for side in sides]
+    plain = both / np.maximum(sizes[0][:, None] + sizes[1] - both, 1)
+    most = a * b / np.maximum(a + b - a * b, 1e-9)
+    # The margin keeps rounding from leaving out a pair.
+    return np.argwhere(np.maximum(plain, most) >= threshold - 1e-3)
+
+
+def links_between_classes(groups: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that join all classes with alike texts in a common group.
+
+    ``groups`` has the columns band, text_key, class and shingles. A group is cut into
+    parts of bounded size, and every two parts are compared by themselves, so neither a
+    task nor a table holds all pairs of a large group.
+    """
+    weight = F.size("shingles.hashes") + PART_SHINGLES // PART_TEXTS
+    parts = groups.groupBy("band").agg(F.ceil(F.sum(weight) / PART_SHINGLES).cast("int").alias("parts"))
+    dealt = groups.join(parts, "band").withColumn("part", F.pmod(F.xxhash64("text_key"), F.col("parts")).cast("int"))
+    meeting = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
+    meeting = meeting.select("band", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "text_key", "class", "shingles")
+
+    def compared(block: pa.Table) -> pa.Table:
+        release()
+        keys, classes, part = (block.column(c).to_pylist() for c in ("text_key", "class", "part"))
+        texts = shingle_parts(block.column("shingles").combine_chunks())
+        sides = [[i for i, p in enumerate(part) if p == side] for side in (block.column("low")[0].as_py(), block.column("high")[0].as_py())]
+        joined: dict[bytes, bytes] = {}
+
+        def joint_class(name: bytes) -> bytes:
+            while name in joined:
+                name = joined[name]
+            return name
+
+        found = []
+        if all(sides):
+            for i, j in alike_pairs(*[[texts[i] for i in side] for side in sides], threshold).tolist():
+                i, j = sides[0][i], sides[1][j]
+                x, y = joint_class(classes[i]), joint_class(classes[j])
+                if x != y and similarity(*texts[i], *texts[j]) >= threshold:
+                    joined[x] = y
+                    found.append((keys[i], keys[j]))
+        return pa.table({side: pa.array([pair[k] for pair in found], pa.binary()) for k, side in enumerate("ab")})
+
+    return meeting.groupBy("band", "low", "high").applyInArrow(compared, "a binary, b binary")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -228,37 +270,23 @@ def text_classes(docs: DataFrame, threshold: float) -> DataFrame:
             pairs = pairs.join(facts.select(F.col("text_key").alias(side), F.col(fact).alias(f"{fact}_{side}")), side)
         return pairs
 
-    def linked(groups: DataFrame, by: str) -> DataFrame:
-        """The pairs (a, b) of alike texts with a common value of ``by`` that are in different classes.
-
-        ``groups`` has the columns text_key, class, central and first. Texts of a large
-        group are compared with its hubs only, those of others with all.
-        """
-        sizes = groups.groupBy(by).agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
-        groups = groups.join(sizes.where("low != high").select(by, "members"), by)
-        part = F.pmod(F.xxhash64("text_key"), F.lit(HUBS))
-        hubs = groups.where(F.col("members") > SMALL_BUCKET).groupBy(by, part.alias("part")).agg(F.max(F.struct("central", "text_key", "class")).alias("hub"))
-        others = hubs.select(by, "hub.text_key", "hub.class", F.lit(True).alias("first"))
-        others = others.union(groups.where(F.col("members") <= SMALL_BUCKET).select(by, "text_key", "class", "first"))
-        others = others.select(by, F.col("text_key").alias("b"), F.col("class").alias("other_class"), F.col("first").alias("other_first"))
-        met = groups.join(others, by).where("class != other_class AND (first OR other_first)")
-        pairs = met.select(F.least("text_key", "b").alias("a"), F.greatest("text_key", "b").alias("b")).distinct()
-        likely = beside(pairs, texts, "sketch").where(sketch_similarity("sketch_a", "sketch_b") >= threshold - SKETCH_MARGIN).select("a", "b")
-        return settled(beside(likely, full, "shingles").where(exact_similarity("shingles_a", "shingles_b") >= threshold).select("a", "b"))
-
     # A text is central if it shares its bands with many others.
     central = shared.groupBy("text_key").agg(F.sum("size").alias("central"))
     shared = settled(shared.join(central, "text_key"))
-    alone = shared.withColumns({"class": F.col("text_key"), "first": F.lit(True)})
-    classes = connected_classes(linked(alone, "band")).withColumnRenamed("node", "text_key")
+    part = F.pmod(F.xxhash64("text_key"), F.lit(HUBS))
+    hubs = shared.where(F.col("size") > SMALL_BUCKET).groupBy("band", part.alias("part")).agg(F.max(F.struct("central", "text_key")).alias("hub"))
+    others = hubs.select("band", F.col("hub.text_key").alias("b")).union(shared.where(F.col("size") <= SMALL_BUCKET).select("band", F.col("text_key").alias("b")))
+    met = shared.join(others, "band").where("text_key != b")
+    pairs = met.select(F.least("text_key", "b").alias("a"), F.greatest("text_key", "b").alias("b")).distinct()
+    likely = beside(pairs, texts, "sketch").where(sketch_similarity("sketch_a", "sketch_b") >= threshold - SKETCH_MARGIN).select("a", "b")
+    links = settled(beside(likely, full, "shingles").where(exact_similarity("shingles_a", "shingles_b") >= threshold).select("a", "b"))
+    classes = connected_classes(links).withColumnRenamed("node", "text_key")
 
-    # Large buckets with several classes are left. Their texts meet again by rare shingles.
     placed = shared.where(F.col("size") > SMALL_BUCKET).join(classes, "text_key", "left").withColumn("class", F.coalesce("class", "text_key"))
     mixed = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    left = placed.join(mixed, "band", "left_semi").select("text_key", "class", "central").distinct()
-    rare = settled(rare_shingles(settled(left.join(full, "text_key")), threshold))
+    left = placed.join(mixed, "band", "left_semi").select("band", "text_key", "class").join(full, "text_key")
     # A class is a star around its name, so the links found earlier need not be followed again.
-    links = linked(rare, "shingle").union(classes.select(F.col("text_key").alias("a"), F.col("class").alias("b")))
+    links = settled(links_between_classes(left, threshold)).union(classes.select(F.col("text_key").alias("a"), F.col("class").alias("b")))
     classes = connected_classes(links).withColumnRenamed("node", "text_key")
     return keyed.select("doc_id", "text_key").join(classes, "text_key", "left").withColumn("class", F.coalesce("class", "text_key"))
 
@@ -276,10 +304,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     Equal texts are sketched as one. Texts of a bucket with up to SMALL_BUCKET texts
     are all compared with one another, those of a larger one with its HUBS most central
-    texts. Texts of large buckets that are then in different classes are compared again
-    where they share one of their rarest shingles, by the same rule. So the cost grows
-    with the size of a group and not with its square. A link is missed if its texts
-    share no band, or if they meet in large groups only and neither is linked to a hub.
+    texts first. Texts of a large bucket that are then in different classes are all
+    compared with one another too. So a class is complete but for links between texts
+    that share no band.
     """
     rows = text_classes(docs, threshold)
     by_text = rows.groupBy("class", "text_key").agg(F.min("doc_id").alias("doc_id"))

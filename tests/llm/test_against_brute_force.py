@@ -186,6 +186,25 @@ def test_no_link_between_copies_is_lost_in_a_large_group(spark):
     assert len(links) > 1000 and sum(classes[i] == classes[j] for i, j in links) >= 0.99 * len(links)
 
 
+def test_pairs_far_from_the_centre_of_a_large_group_are_linked(spark, monkeypatch):
+    # Made-up versions of one text: many with a single change, and pairs that have the same eight of those changes.
+    monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", 2)
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    random = np.random.default_rng(5)
+    changes = [[i] for i in range(40)] + [c for _ in range(100) for c in [random.choice(40, 8, replace=False)] * 2]
+    texts = []
+    for i, changed in enumerate(changes):
+        words = [f"w{k}" for k in range(300)] + [f"end{i}"]
+        for place in changed:
+            words[7 * place + 6] = f"x{place}"
+        texts.append(" ".join(words))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    classes = {r.doc_id: r.class_id for r in rows}
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
+    assert len(set(classes.values())) > 50 and all(classes[i] == classes[j] for i, j in links)
+
+
 def test_mix_targets(spark):
     sizes = {"a": 500, "b": 40, "c": 900, "é": 300, None: 120}
     rows = [(i, "w " * 10, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 10))]

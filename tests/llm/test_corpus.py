@@ -62,6 +62,17 @@ def test_near_duplicates_in_a_large_bucket_are_all_found(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i if i % 60 else 0 for i in range(600)}
 
 
+def test_pairs_that_may_be_alike_include_all_alike_ones():
+    random = np.random.default_rng(3)
+    texts = []
+    for _ in range(60):
+        hashes = np.flatnonzero(random.random(40) < 0.9)
+        texts.append((hashes, random.integers(1, 4, len(hashes))))
+    maybe = set(map(tuple, near_duplicates.alike_pairs(texts[:30], texts[30:], 0.8).tolist()))
+    alike = {(i, j) for i in range(30) for j in range(30) if near_duplicates.similarity(*texts[i], *texts[30 + j]) >= 0.8}
+    assert alike and alike <= maybe and len(maybe) < 900
+
+
 def test_near_duplicates_that_repeat_a_line(spark):
     line = unlike("line", 10)
     rows = [(k, f"{unlike(f'a{k // 2}x', 100)} {' '.join([line] * (50 if k % 2 else 1))}") for k in range(40)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from crashlens.operators.model import (
 )
 from crashlens.operators.rates import crosstab_percent, exposure_contrast, outcome_rate, supported_rate
 from crashlens.operators.ranking import tag_extremes
+from crashlens.plans.combinations import count_combinations
 
 
 def test_missing_outcome_counts_as_non_event_in_rates(spark):
@@ -171,3 +173,19 @@ def test_hot_key_copies_are_numbered_in_chunks_across_tasks(spark):
     assert got == expected
     hot_tasks = out.where("id = 7").select(F.spark_partition_id().alias("p")).distinct().count()
     assert hot_tasks > 1
+
+
+def test_combinations_are_counted_without_a_row_for_each(spark):
+    rows = [("x", "u", "1", True), ("x", "v", None, False), ("y", "u", "1", None), ("x", "u", "other", True), (None, "v", "2", True)] * 3
+    df = spark.createDataFrame(rows, "a string, b string, c string, hit boolean").repartition(4)
+    levels = {"c": (F.col("c"), ["1", "2"]), "a": (F.col("a"), ["x", "y"]), "b": (F.col("b"), ["u", "v"])}
+    counts = count_combinations(df, levels, F.col("hit"))
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+    expected = {}
+    for *values, hit in rows:
+        held = [f"{name}={value}" for name, value in zip("abc", values) if value in levels[name][1]]
+        for n in (1, 2, 3):
+            for parts in combinations(held, n):
+                total, hits = expected.get(parts, (0, 0))
+                expected[parts] = total + 1, hits + bool(hit)
+    assert {tuple(r["parts"]): (r["rows"], r["hits"]) for r in counts.collect()} == expected

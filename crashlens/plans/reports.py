@@ -193,24 +193,25 @@ def repeat_report_links(reports: DataFrame) -> DataFrame:
     earliest received report (ties to the smaller report_id). The keeper per
     group is a grouped ``min`` of a struct, combined map-side, then joined back
     on the group key: no window over a possibly large group, and each group
-    contributes one keeper row to the join. Narratives, the widest column, are
-    compared by digest, so no shuffle carries their text.
+    contributes one keeper row to the join. What makes reports the same crash is
+    compared by one digest, so no shuffle carries the narrative or the other keys.
     """
-    reports = reports.withColumn("narrative", F.sha2("narrative", 256))
     present = F.col(SAME_CRASH_KEYS[0]).isNotNull()
     for k in SAME_CRASH_KEYS[1:]:
         present = present & F.col(k).isNotNull()
-    distinct = one_per_key(reports, "report_id").where(present)
-    keepers = distinct.groupBy(*SAME_CRASH_KEYS).agg(
+    crash = F.when(present, F.unhex(F.md5(F.to_json(F.struct(*SAME_CRASH_KEYS)))))
+    digests = reports.select("report_id", "received_at", "source", crash.alias("_crash"))
+    distinct = one_per_key(digests, "report_id").where(F.col("_crash").isNotNull())
+    keepers = distinct.groupBy("_crash").agg(
         F.min(F.struct("received_at", "report_id", "source")).alias("_k"),
         F.count(F.lit(1)).alias("_n"),
     ).where(F.col("_n") > 1)
     keepers = keepers.select(
-        *SAME_CRASH_KEYS,
+        "_crash",
         F.col("_k.report_id").alias("kept_report_id"),
         F.col("_k.source").alias("_kept_source"),
     )
-    linked = distinct.join(keepers, SAME_CRASH_KEYS).where(F.col("report_id") != F.col("kept_report_id"))
+    linked = distinct.join(keepers, "_crash").where(F.col("report_id") != F.col("kept_report_id"))
     return linked.select(
         "report_id",
         "kept_report_id",

@@ -27,6 +27,11 @@ def test_scan_reads_only_needed_columns(spark):
     assert "narrative" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_repeat_reports_are_matched_by_digest_alone(spark):
+    plan = _plan(reports.cross_source_duplicates(spark, data_root() + "/sf0.001"))
+    assert "hashpartitioning(_crash" in plan and "hashpartitioning(district" not in plan
+
+
 def test_crosstab_rows_sum_to_100(spark):
     base = data_root() + "/odd"
     sums = riders.environment_severity_mix(spark, base).groupBy("factor", "level").agg(F.sum("percent").alias("s"))

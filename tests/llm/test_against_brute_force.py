@@ -199,10 +199,12 @@ def test_pairs_far_from_the_centre_of_a_large_group_are_linked(spark, monkeypatc
             words[7 * place + 6] = f"x{place}"
         texts.append(" ".join(words))
     sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
-    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    classes = {r.doc_id: r.class_id for r in rows}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     links = [(i, j) for i in range(len(sets)) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
     assert len(set(classes.values())) > 50 and all(classes[i] == classes[j] for i, j in links)
+    kept = [r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == sorted(set(classes.values()))
 
 
 def test_mix_targets(spark):

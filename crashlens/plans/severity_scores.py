@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.parsing import is_finite
 from crashlens.operators.dedup import number_copies, one_per_key
+from crashlens.operators.forest import ForestModel
 from crashlens.plans.riders import prepared_riders
 from crashlens.plans.severity_model import MODEL_NUMBERS, ForestSettings, design_rows, fit_forest, forest_rows
 from crashlens.session import checkpoint_root, job_folder
@@ -27,7 +26,7 @@ def save_severity_model(spark: SparkSession, riders: DataFrame, path: str, setti
     """
     labelled = number_copies(riders.where("Accident_Severity IS NOT NULL"), "record_id")
     rows, names = design_rows(labelled, ["record_id", "copy_index"])
-    fit_forest(forest_rows(rows), names, settings or ForestSettings()).write().overwrite().save(path)
+    fit_forest(forest_rows(rows), names, settings or ForestSettings()).save(path)
 
 
 def score_severity(spark: SparkSession, riders: DataFrame, path: str) -> DataFrame:
@@ -39,8 +38,7 @@ def score_severity(spark: SparkSession, riders: DataFrame, path: str) -> DataFra
     checkpoint_root(spark)
     records = one_per_key(riders, "record_id").checkpoint()
     rows, _ = design_rows(records, ["record_id"])
-    severe = vector_to_array("probability")[1]
-    scored = RandomForestClassificationModel.load(path).transform(rows).select("record_id", severe.alias("severe_probability"))
+    scored = ForestModel.load(path).transform(rows).select("record_id", F.col("probability").alias("severe_probability"))
     complete = reduce(lambda a, b: a & b, [is_finite(F.col(c)) for c in MODEL_NUMBERS])
     unscored = records.where(~complete).select("record_id", F.lit(None).cast("double").alias("severe_probability"))
     return scored.union(unscored).withColumn("prediction", (F.col("severe_probability") > 0.5).cast("int"))

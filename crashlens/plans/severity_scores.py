@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.parsing import is_finite
-from crashlens.operators.dedup import number_copies, one_per_key
+from crashlens.operators.dedup import one_per_key
 from crashlens.operators.forest import ForestModel
 from crashlens.plans.riders import prepared_riders
-from crashlens.plans.severity_model import MODEL_NUMBERS, ForestSettings, design_rows, fit_forest, forest_rows
+from crashlens.plans.severity_model import MODEL_NUMBERS, ForestSettings, design_rows, fit_forest, forest_rows, numbered_design
 from crashlens.session import checkpoint_root, job_folder
 
 
@@ -24,8 +24,7 @@ def save_severity_model(spark: SparkSession, riders: DataFrame, path: str, setti
 
     Fails if no such rider has all numbers. An earlier model at ``path`` is replaced.
     """
-    labelled = number_copies(riders.where("Accident_Severity IS NOT NULL"), "record_id")
-    rows, names = design_rows(labelled, ["record_id", "copy_index"])
+    rows, names = numbered_design(riders.where("Accident_Severity IS NOT NULL"))
     fit_forest(forest_rows(rows), names, settings or ForestSettings()).save(path)
 
 

@@ -46,7 +46,7 @@ from crashlens.plans.domains import (
     SPEEDING_TOLERANCE,
 )
 from crashlens.plans.shared import shared_path
-from crashlens.session import job_folder
+from crashlens.session import compile_long_projections, job_folder
 from crashlens.sources.csv import csv_scan
 from crashlens.sources.sinks import write_table
 from crashlens.sources.tables import read_table
@@ -92,6 +92,7 @@ def prepared_riders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Inside a shared-inputs scope this is the written prepared table instead.
     """
+    compile_long_projections(spark)
     path = shared_path(data_dir, "riders")
     if path:
         return spark.read.parquet(path)

@@ -55,3 +55,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_long_rider_projections_are_compiled_in_parts(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    assert riders.prepared_riders(spark, data_root() + "/sf0.001").count() > 0
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

@@ -57,7 +57,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
-def test_long_rider_projections_are_compiled_in_parts(spark):
+def test_long_rider_projections_are_compiled_in_parts(spark, scratch):
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
-    assert riders.prepared_riders(spark, data_root() + "/sf0.001").count() > 0
+    rows = spark.range(3).select(F.col("id").alias("record_id"), *[F.lit("40").alias(c) for c in riders.RIDER_COLUMNS[1:]])
+    rows.write.parquet(scratch + "/long-projections/rider_crashes.parquet")
+    assert riders.prepared_riders(spark, scratch + "/long-projections").where("Biker_Age = 40").count() == 3
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
